@@ -51,6 +51,6 @@ def parse_spreadsheet_amount(text: Column) -> Column:
     an exponent is allowed: ``0,00E+00`` is 0, ``1,5E+03`` is 1500 and ``-1 234,50`` is
     -1234.5.  Text that still is not a number gives NULL.
     """
-    cleaned = F.translate(F.regexp_replace(text, r"\s", ""), ",", ".")
+    cleaned = F.translate(F.regexp_replace(text, r"(?U)\s", ""), ",", ".")
     ok = cleaned.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(ok, cleaned.try_cast(MONEY))

@@ -37,7 +37,7 @@ WITH days AS (SELECT CAST(x AS DATE) AS on_date
      cur AS (SELECT DISTINCT currency_rk FROM md_exchange_rate_d)
 SELECT c.currency_rk, d.on_date,
        CAST(count(r.data_actual_date) AS INTEGER) AS versions,
-       arg_max(r.reduced_cource, r.data_actual_date) AS rate
+       arg_max_null(r.reduced_cource, r.data_actual_date) AS rate
 FROM cur c CROSS JOIN days d
 LEFT JOIN md_exchange_rate_d r ON r.currency_rk = c.currency_rk AND {_VALID.format(a='r', d='d.on_date')}
 GROUP BY 1, 2
@@ -62,9 +62,9 @@ SELECT * FROM ft_posting_f WHERE oper_date BETWEEN DATE '2018-02-01' AND DATE '2
 
 # The ledger chart in force on 2018-02-15.
 LEDGER_CHART_AS_OF_SQL = """
-SELECT ledger_account, arg_max(chapter, start_date) AS chapter,
-       arg_max(characteristic, start_date) AS characteristic,
-       arg_max(ledger_account_name, start_date) AS ledger_account_name, max(start_date) AS start_date
+SELECT ledger_account, arg_max_null(chapter, start_date) AS chapter,
+       arg_max_null(characteristic, start_date) AS characteristic,
+       arg_max_null(ledger_account_name, start_date) AS ledger_account_name, max(start_date) AS start_date
 FROM md_ledger_account_s
 WHERE start_date <= DATE '2018-02-15' AND (end_date >= DATE '2018-02-15' OR end_date IS NULL)
 GROUP BY ledger_account
@@ -102,8 +102,8 @@ ACCOUNT_DAY_SPINE_SQL = f"""
 WITH days AS (SELECT CAST(x AS DATE) AS on_date
               FROM generate_series(DATE '2018-01-01', DATE '2018-03-31', INTERVAL 1 DAY) t(x))
 SELECT a.account_rk, d.on_date, count(*) AS versions,
-       arg_max(a.char_type, a.data_actual_date) AS char_type,
-       arg_max(a.currency_code, a.data_actual_date) AS currency_code
+       arg_max_null(a.char_type, a.data_actual_date) AS char_type,
+       arg_max_null(a.currency_code, a.data_actual_date) AS currency_code
 FROM days d JOIN md_account_d a ON {_VALID.format(a='a', d='d.on_date')}
 GROUP BY 1, 2
 """
@@ -140,7 +140,7 @@ WITH b AS (
          EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = b.account_rk) AS known,
          (SELECT count(*) FROM md_account_d a WHERE a.account_rk = b.account_rk
             AND {_VALID.format(a='a', d='b.on_date')}) AS n_valid,
-         (SELECT arg_max(a.currency_rk, a.data_actual_date) FROM md_account_d a WHERE a.account_rk = b.account_rk
+         (SELECT arg_max_null(a.currency_rk, a.data_actual_date) FROM md_account_d a WHERE a.account_rk = b.account_rk
             AND {_VALID.format(a='a', d='b.on_date')}) AS v_currency
   FROM ft_balance_f b)
 SELECT on_date, account_rk, currency_rk, balance_out,
@@ -154,16 +154,16 @@ ENRICHED_POSTINGS_SQL = f"""
 WITH p AS (SELECT * FROM ft_posting_f),
 look AS (
   SELECT k.account_rk, k.on_date,
-         arg_max(a.char_type, a.data_actual_date) AS char_type,
-         arg_max(a.currency_code, a.data_actual_date) AS currency_code,
-         substr(arg_max(a.account_number, a.data_actual_date), 1, 5) AS ledger,
-         arg_max(a.currency_rk, a.data_actual_date) AS currency_rk
+         arg_max_null(a.char_type, a.data_actual_date) AS char_type,
+         arg_max_null(a.currency_code, a.data_actual_date) AS currency_code,
+         substr(arg_max_null(a.account_number, a.data_actual_date), 1, 5) AS ledger,
+         arg_max_null(a.currency_rk, a.data_actual_date) AS currency_rk
   FROM (SELECT DISTINCT credit_account_rk AS account_rk, oper_date AS on_date FROM p
         UNION SELECT DISTINCT debet_account_rk, oper_date FROM p) k
   JOIN md_account_d a ON a.account_rk = k.account_rk AND {_VALID.format(a='a', d='k.on_date')}
   GROUP BY 1, 2),
 lr AS (
-  SELECT l.*, (SELECT arg_max(r.reduced_cource, r.data_actual_date) FROM md_exchange_rate_d r
+  SELECT l.*, (SELECT arg_max_null(r.reduced_cource, r.data_actual_date) FROM md_exchange_rate_d r
                WHERE r.currency_rk = l.currency_rk AND {_VALID.format(a='r', d='l.on_date')}) AS rate
   FROM look l)
 SELECT p.*, c.char_type AS credit_char_type, c.currency_code AS credit_currency_code, c.ledger AS credit_ledger,
@@ -206,9 +206,9 @@ FROM s
 DAILY_LEDGER_TURNOVER_SQL = f"""
 WITH t AS ({TURNOVER_BACKFILL_SQL}),
 v AS (SELECT t.on_date, t.account_rk, t.debet_amount_rub, t.credit_amount_rub,
-             (SELECT substr(arg_max(a.account_number, a.data_actual_date), 1, 5) FROM md_account_d a
+             (SELECT substr(arg_max_null(a.account_number, a.data_actual_date), 1, 5) FROM md_account_d a
                WHERE a.account_rk = t.account_rk AND {_VALID.format(a='a', d='t.on_date')}) AS ledger,
-             (SELECT arg_max(a.currency_code, a.data_actual_date) FROM md_account_d a
+             (SELECT arg_max_null(a.currency_code, a.data_actual_date) FROM md_account_d a
                WHERE a.account_rk = t.account_rk AND {_VALID.format(a='a', d='t.on_date')}) AS currency_code
       FROM t)
 SELECT on_date, ledger, currency_code, count(*) AS accounts,

@@ -191,24 +191,39 @@ class LedgerStore:
         self.ensure(table)
         _, part = TABLES[table]
         slices = sorted(set(slices))
+        before = self._slice_files(table, slices)
         # Rebalance on the slice column: few files per slice, and AQE splits a heavy
         # slice over several tasks instead of funnelling it through one.
         rows = self._aligned(table, df).where(F.col(part).isin(slices)).hint("rebalance", part)
         with overwrite_mode(self.spark, "dynamic"):
             rows.write.insertInto(self.name(table), overwrite=True)
-        counts = self.slice_counts(table, slices)
-        empty = [s for s in slices if counts.get(s, 0) == 0]
+        # Dynamic overwrite rewrites exactly the slices that received rows, with new
+        # files; a requested slice whose files did not change received none.
+        after = self._slice_files(table, slices)
+        rewritten = {sl for sl, files in after.items() if files - before.get(sl, set())}
+        empty = [sl for sl in slices if sl not in rewritten and after.get(sl)]
         if empty:
-            cols = [c for c in self.columns(table) if c != part]
             types = dict(schema_columns(TABLES[table][0]))
-            nulls = ", ".join(f"CAST(NULL AS {types[c]})" for c in cols)
-            for s in empty:
+            nulls = ", ".join(f"CAST(NULL AS {types[c]})" for c in self.columns(table) if c != part)
+            for sl in empty:
                 with overwrite_mode(self.spark, "static"):
                     self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{s.isoformat()}') "
+                        f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{sl.isoformat()}') "
                         f"SELECT {nulls} WHERE false"
                     )
-        return {s: counts.get(s, 0) for s in slices}
+        counts = self.slice_counts(table, slices)
+        return {sl: counts.get(sl, 0) for sl in slices}
+
+    def _slice_files(self, table: str, slices: list[dt.date]) -> dict[dt.date, set[str]]:
+        """Data files of each requested slice, from the file listing (no data is read)."""
+        _, part = TABLES[table]
+        files = self.read(table).where(F.col(part).isin(slices)).inputFiles()
+        out: dict[dt.date, set[str]] = {}
+        for f in files:
+            m = re.search(rf"/{part}=(\d{{4}}-\d{{2}}-\d{{2}})/", f)
+            if m:
+                out.setdefault(dt.date.fromisoformat(m.group(1)), set()).add(f)
+        return out
 
     def slice_counts(self, table: str, slices: Iterable[dt.date]) -> dict[dt.date, int]:
         """Rows per slice, for the given slices (one small row per slice)."""

@@ -2,7 +2,7 @@
 oracles over the detail tables registered as views under their own names.  Each one
 computes the default-parameter result directly, sharing nothing with the Spark plans."""
 
-from .marts_sql import TURNOVER_BACKFILL_SQL
+from .marts_sql import TURNOVER_BACKFILL_SQL, _balance_cte, _form101_sql
 
 _VALID = "{a}.data_actual_date <= {d} AND ({a}.data_actual_end_date >= {d} OR {a}.data_actual_end_date IS NULL)"
 
@@ -216,3 +216,161 @@ SELECT on_date, ledger, currency_code, count(*) AS accounts,
        CAST(sum(credit_amount_rub) AS DECIMAL(33,8)) AS credit_rub
 FROM v GROUP BY 1, 2, 3
 """
+
+
+_BAL_WITH_VERSION = f"""
+WITH RECURSIVE {_balance_cte('2018-01-01', '2018-03-31', '2017-12-31')},
+bv AS (
+  SELECT b.on_date, b.account_rk, b.balance_out, b.balance_out_rub,
+         (SELECT arg_max_null(a.char_type, a.data_actual_date) FROM md_account_d a
+           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS char_type,
+         (SELECT arg_max_null(a.currency_code, a.data_actual_date) FROM md_account_d a
+           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS currency_code,
+         (SELECT arg_max_null(a.currency_rk, a.data_actual_date) FROM md_account_d a
+           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS currency_rk
+  FROM bal b WHERE b.present AND b.on_date >= DATE '2018-01-01')"""
+
+# Per account and month: lowest, highest and last rouble balance.
+DAILY_BALANCE_EXTREMES_SQL = _BAL_WITH_VERSION + """
+SELECT account_rk, date_trunc('month', on_date)::DATE AS month, count(*) AS days,
+       min(balance_out_rub) AS min_rub, max(balance_out_rub) AS max_rub, max(on_date) AS last_day,
+       arg_max_null(balance_out_rub, on_date) AS last_rub, arg_max_null(balance_out, on_date) AS last_nominal
+FROM bv GROUP BY 1, 2
+"""
+
+# Account-days with a negative closing balance and the day's side.
+NEGATIVE_BALANCE_DAYS_SQL = _BAL_WITH_VERSION + """
+SELECT on_date, account_rk, char_type, balance_out, balance_out_rub FROM bv WHERE balance_out < 0
+"""
+
+# Daily balances per currency code.
+CURRENCY_EXPOSURE_DAILY_SQL = _BAL_WITH_VERSION + """
+SELECT on_date, currency_code, count(*) AS accounts,
+       CAST(sum(balance_out) AS DECIMAL(33,8)) AS nominal, CAST(sum(balance_out_rub) AS DECIMAL(33,8)) AS carried_rub
+FROM bv GROUP BY 1, 2
+"""
+
+# Foreign balances revalued at the day's rate against the carried roubles.
+FX_REVALUATION_GAP_SQL = _BAL_WITH_VERSION + f""",
+fx AS (
+  SELECT bv.*, (SELECT arg_max_null(r.reduced_cource, r.data_actual_date) FROM md_exchange_rate_d r
+                 WHERE r.currency_rk = bv.currency_rk AND {_VALID.format(a='r', d='bv.on_date')}) AS rate
+  FROM bv WHERE currency_code IS NOT NULL AND currency_code NOT IN ('810', '643'))
+SELECT on_date, account_rk, currency_code, balance_out, balance_out_rub, CAST(rate AS DECIMAL(14,8)) AS rate,
+       CAST(balance_out * rate AS DECIMAL(23,8)) AS revalued_rub,
+       CAST(CAST(balance_out * rate AS DECIMAL(23,8)) - balance_out_rub AS DECIMAL(24,8)) AS gap
+FROM fx
+"""
+
+# Accounts valid all month without postings, January to March 2018.
+DORMANT_ACCOUNTS_SQL = f"""
+WITH months AS (SELECT DATE '2018-01-01' AS m UNION ALL SELECT DATE '2018-02-01' UNION ALL SELECT DATE '2018-03-01'),
+days AS (SELECT CAST(x AS DATE) AS d FROM generate_series(DATE '2018-01-01', DATE '2018-03-31', INTERVAL 1 DAY) t(x)),
+cover AS (
+  SELECT a.account_rk, date_trunc('month', days.d)::DATE AS m, count(DISTINCT days.d) AS n
+  FROM days JOIN md_account_d a ON {_VALID.format(a='a', d='days.d')} GROUP BY 1, 2)
+SELECT c.m AS month, c.account_rk,
+       (SELECT CAST(max(b.balance_out) AS DECIMAL(23,8)) FROM ft_balance_f b
+         WHERE b.account_rk = c.account_rk AND b.on_date = c.m - INTERVAL 1 DAY) AS opening_balance
+FROM cover c
+WHERE c.n = day(last_day(c.m))
+  AND NOT EXISTS (SELECT 1 FROM ft_posting_f p WHERE date_trunc('month', p.oper_date)::DATE = c.m
+                    AND (p.credit_account_rk = c.account_rk OR p.debet_account_rk = c.account_rk))
+"""
+
+# Foreign posting sides without a rate valid on their day.
+MISSING_RATE_DAYS_SQL = f"""
+WITH sides AS (
+  SELECT oper_date, credit_account_rk AS account_rk, credit_amount AS amount FROM ft_posting_f
+  UNION ALL SELECT oper_date, debet_account_rk, debet_amount FROM ft_posting_f),
+v AS (
+  SELECT s.*,
+         (SELECT arg_max_null(a.currency_code, a.data_actual_date) FROM md_account_d a
+           WHERE a.account_rk = s.account_rk AND {_VALID.format(a='a', d='s.oper_date')}) AS currency_code,
+         (SELECT arg_max_null(a.currency_rk, a.data_actual_date) FROM md_account_d a
+           WHERE a.account_rk = s.account_rk AND {_VALID.format(a='a', d='s.oper_date')}) AS currency_rk
+  FROM sides s WHERE s.oper_date IS NOT NULL AND s.account_rk IS NOT NULL)
+SELECT currency_rk, oper_date AS on_date, count(*) AS sides, CAST(COALESCE(sum(amount), 0) AS DECIMAL(23,8)) AS amount
+FROM v
+WHERE currency_code IS NOT NULL AND currency_code NOT IN ('810', '643')
+  AND NOT EXISTS (SELECT 1 FROM md_exchange_rate_d r WHERE r.currency_rk = v.currency_rk
+                    AND {_VALID.format(a='r', d='v.oper_date')})
+GROUP BY 1, 2
+"""
+
+# Account versions breaking the chart's rules.
+ACCOUNT_NUMBER_CHECKS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM md_account_d)
+SELECT DISTINCT * FROM (
+  SELECT data_actual_date, account_rk, account_number, 'format' AS issue FROM v
+   WHERE account_number IS NULL OR NOT regexp_full_match(account_number, '[0-9]{20}')
+  UNION ALL
+  SELECT data_actual_date, account_rk, account_number, 'no_ledger' FROM v
+   WHERE NOT EXISTS (SELECT 1 FROM md_ledger_account_s l
+                      WHERE l.ledger_account = TRY_CAST(substr(v.account_number, 1, 5) AS INTEGER)
+                        AND (l.end_date IS NULL OR v.data_actual_date <= l.end_date)
+                        AND (v.data_actual_end_date IS NULL OR l.start_date <= v.data_actual_end_date))
+  UNION ALL
+  SELECT data_actual_date, account_rk, account_number, 'currency_digits' FROM v
+   WHERE currency_code IS NULL OR substr(account_number, 6, 3) IS DISTINCT FROM currency_code
+  UNION ALL
+  SELECT data_actual_date, account_rk, account_number, 'side' FROM v
+   WHERE char_type IS NULL OR char_type NOT IN ('А', 'П'))
+"""
+
+# Runs of days with overlapping or missing rates per currency.
+EXCHANGE_RATE_OVERLAPS_SQL = f"""
+WITH span AS (
+  SELECT currency_rk, min(data_actual_date) AS lo,
+         CASE WHEN count(*) > count(data_actual_end_date) THEN DATE '2018-03-31' ELSE max(data_actual_end_date) END AS hi
+  FROM md_exchange_rate_d GROUP BY 1),
+grid AS (SELECT s.currency_rk, CAST(x AS DATE) AS d FROM span s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) t(x)),
+n AS (SELECT g.currency_rk, g.d, count(r.data_actual_date) AS n FROM grid g
+      LEFT JOIN md_exchange_rate_d r ON r.currency_rk = g.currency_rk AND {_VALID.format(a='r', d='g.d')}
+      GROUP BY 1, 2),
+odd AS (SELECT *, CASE WHEN n = 0 THEN 'gap' ELSE 'overlap' END AS kind FROM n WHERE n <> 1),
+runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY currency_rk, kind ORDER BY d) AS INTEGER) AS run FROM odd)
+SELECT currency_rk, kind, min(d) AS from_day, max(d) AS to_day, CAST(max(n) AS INTEGER) AS max_versions
+FROM runs GROUP BY currency_rk, kind, run
+"""
+
+# Uncovered runs of days between covered days of an account.
+ACCOUNT_VERSION_GAPS_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT account_rk, data_actual_date AS s, COALESCE(data_actual_end_date, DATE '9999-12-31') AS e
+           FROM md_account_d WHERE data_actual_end_date IS NULL OR data_actual_end_date >= data_actual_date),
+c AS (SELECT account_rk, s, max(e) OVER (PARTITION BY account_rk ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+      FROM v)
+SELECT account_rk, covered + INTERVAL 1 DAY AS gap_from, s - INTERVAL 1 DAY AS gap_to,
+       CAST(datediff('day', covered + INTERVAL 1 DAY, s - INTERVAL 1 DAY) + 1 AS INTEGER) AS days
+FROM c WHERE covered IS NOT NULL AND s > covered + INTERVAL 1 DAY
+"""
+
+# Changes between consecutive versions of each account.
+ACCOUNT_HISTORY_CHANGES_SQL = """
+WITH l AS (
+  SELECT account_rk, data_actual_date AS next_start,
+         lag(data_actual_date) OVER w AS prev_start, lag(data_actual_end_date) OVER w AS prev_end,
+         char_type IS DISTINCT FROM lag(char_type) OVER w AS c1,
+         currency_rk IS DISTINCT FROM lag(currency_rk) OVER w AS c2,
+         currency_code IS DISTINCT FROM lag(currency_code) OVER w AS c3,
+         account_number IS DISTINCT FROM lag(account_number) OVER w AS c4
+  FROM md_account_d WINDOW w AS (PARTITION BY account_rk ORDER BY data_actual_date))
+SELECT account_rk, prev_start, next_start,
+       list_filter([CASE WHEN c1 THEN 'char_type' END, CASE WHEN c2 THEN 'currency_rk' END,
+                    CASE WHEN c3 THEN 'currency_code' END, CASE WHEN c4 THEN 'account_number' END],
+                   lambda x: x IS NOT NULL) AS changed,
+       CASE WHEN prev_end IS NULL OR prev_end >= next_start THEN 'overlap'
+            WHEN prev_end + INTERVAL 1 DAY = next_start THEN 'adjacent' ELSE 'gap' END AS link
+FROM l WHERE prev_start IS NOT NULL
+"""
+
+# Form 101 rows that do not roll forward, January to March 2018.
+FORM101_ROLL_FORWARD_CHECK_SQL = f"""
+WITH r AS ({_form101_sql([("2018-01-01", "2018-01-31"), ("2018-02-01", "2018-02-28"), ("2018-03-01", "2018-03-31")])}),
+e AS (SELECT from_date, chapter, ledger_account, characteristic,
+             CAST(CASE WHEN characteristic = 'А' THEN balance_in_total + turn_deb_total - turn_cre_total
+                       WHEN characteristic = 'П' THEN balance_in_total - turn_deb_total + turn_cre_total
+                       ELSE balance_in_total END AS DECIMAL(25,8)) AS expected,
+             balance_out_total AS actual FROM r)
+SELECT *, CAST(actual - expected AS DECIMAL(25,8)) AS difference FROM e WHERE actual IS DISTINCT FROM expected
+"""

@@ -40,6 +40,17 @@ CASES = [
     (q.top_accounts_by_turnover, A.TOP_ACCOUNTS_BY_TURNOVER_SQL),
     (q.monthly_account_turnover, A.MONTHLY_ACCOUNT_TURNOVER_SQL),
     (q.daily_ledger_turnover, A.DAILY_LEDGER_TURNOVER_SQL),
+    (q.daily_balance_extremes, A.DAILY_BALANCE_EXTREMES_SQL),
+    (q.negative_balance_days, A.NEGATIVE_BALANCE_DAYS_SQL),
+    (q.currency_exposure_daily, A.CURRENCY_EXPOSURE_DAILY_SQL),
+    (q.fx_revaluation_gap, A.FX_REVALUATION_GAP_SQL),
+    (q.dormant_accounts, A.DORMANT_ACCOUNTS_SQL),
+    (q.missing_rate_days, A.MISSING_RATE_DAYS_SQL),
+    (q.account_number_checks, A.ACCOUNT_NUMBER_CHECKS_SQL),
+    (q.exchange_rate_overlaps, A.EXCHANGE_RATE_OVERLAPS_SQL),
+    (q.account_version_gaps, A.ACCOUNT_VERSION_GAPS_SQL),
+    (q.account_history_changes, A.ACCOUNT_HISTORY_CHANGES_SQL),
+    (q.form101_roll_forward_check, A.FORM101_ROLL_FORWARD_CHECK_SQL),
 ]
 
 
@@ -50,7 +61,8 @@ def test_matches_reference_sql(spark, tiny, query, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in (q.turnover_backfill, q.balance_backfill, q.form101_all_months,
                                           q.enriched_postings, q.account_day_spine, q.seed_balances_valid,
-                                          q.daily_rate_series, q.posting_quality_issues, q.postings_unknown_accounts)]
+                                          q.daily_rate_series, q.posting_quality_issues, q.postings_unknown_accounts,
+                                          q.account_number_checks, q.account_history_changes, q.dormant_accounts)]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

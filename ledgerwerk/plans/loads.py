@@ -29,21 +29,28 @@ def typed_feed(feed_lines: DataFrame, spec: FeedSpec, file_name: str | None = No
     return typed_records(records(lines, (spec.feed,)), spec)
 
 
-def bad_lines(typed: DataFrame, spec: FeedSpec, measures_only: bool = False) -> DataFrame:
-    """Lines with a NULL key or a number that does not type."""
-    problems = [F.col(f"{c}__bad") for c in spec.names]
-    problems += [F.col(k).isNull() for k in spec.keys]
+def bad_line(spec: FeedSpec) -> F.Column:
+    """True for a line with a NULL key or a number that does not type."""
+    problems = [F.col(f"{c}__bad") for c in spec.names] + [F.col(k).isNull() for k in spec.keys]
     flag = problems[0]
     for p in problems[1:]:
         flag = flag | p
-    return typed.where(flag)
+    return flag
 
 
-def _check(typed: DataFrame, spec: FeedSpec) -> None:
-    bad = bad_lines(typed, spec).select("file_name", "line_no").limit(5).collect()
-    if bad:
+def check_lines(typed: DataFrame, spec: FeedSpec) -> int:
+    """Number of data lines; raises :class:`LoadError` if any line is bad.
+
+    One aggregation counts the lines and the bad ones; only a failing load looks up
+    where the bad lines are.
+    """
+    flag = bad_line(spec)
+    stats = typed.agg(F.count(F.lit(1)).alias("lines"), F.count_if(flag).alias("bad")).first()
+    if stats["bad"]:
+        bad = typed.where(flag).select("file_name", "line_no").limit(5).collect()
         where = ", ".join(f"{r.file_name}:{r.line_no}" for r in bad)
         raise LoadError(f"{spec.log_name}: NULL key or value that is not a number at {where}")
+    return stats["lines"]
 
 
 def load_feed(store: LedgerStore, feed_lines: DataFrame, feed: str) -> int:
@@ -52,8 +59,7 @@ def load_feed(store: LedgerStore, feed_lines: DataFrame, feed: str) -> int:
     store.log(spec.log_name, "START", 0)
     try:
         typed = store.stage(typed_feed(feed_lines, spec))
-        lines = typed.count()
-        _check(typed, spec)
+        lines = check_lines(typed, spec)
         if spec.keys:
             result = store.stage(upsert(store.read(spec.table), typed, list(spec.keys), spec.names))
         else:
@@ -72,8 +78,7 @@ def append_postings(store: LedgerStore, feed_lines: DataFrame) -> int:
     store.log(spec.log_name, "APPEND_START", 0)
     try:
         typed = store.stage(typed_feed(feed_lines, spec))
-        lines = typed.count()
-        _check(typed, spec)
+        lines = check_lines(typed, spec)
         store.append(spec.table, typed.select(*spec.names))
     except Exception as err:
         store.log(spec.log_name, "APPEND_ERROR", 0, details=str(err)[:1000])

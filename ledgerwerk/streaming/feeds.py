@@ -21,7 +21,7 @@ from ..functions.constants import MART_HI, MART_LO, TURNOVER_TABLE
 from ..operators.turnover import account_turnover
 from ..operators.upsert import upsert
 from ..plans import marts
-from ..plans.loads import _check, typed_feed
+from ..plans.loads import check_lines, typed_feed
 from ..plans.store import LedgerStore
 from ..sources.detail import Detail
 from ..sources.feeds import FEEDS, records
@@ -65,7 +65,7 @@ def ingest_postings(store: LedgerStore, landing: str, checkpoint: str) -> DataFr
         if _applied(store, name, batch_id):
             return
         typed = store.stage(typed_feed(batch, spec))
-        _check(typed, spec)
+        check_lines(typed, spec)
         store.append(spec.table, typed.select(*spec.names))
         per_file = {r.file_name: r["count"] for r in typed.groupBy("file_name").count().collect()}
         for file_name, n in sorted(per_file.items()):
@@ -93,7 +93,7 @@ def maintain_turnover(
         if _applied(store, name, batch_id):
             return
         typed = store.stage(typed_feed(batch, spec))
-        _check(typed, spec)
+        lines = check_lines(typed, spec)
         store.append(spec.table, typed.select(*spec.names))
         touched = sorted(
             r.oper_date for r in typed.where(F.col("oper_date").isNotNull()).select("oper_date").distinct().collect()
@@ -102,7 +102,7 @@ def maintain_turnover(
             received = store.read(spec.table).where(F.col("oper_date").isin(touched))
             rows = account_turnover(received, detail.accounts, detail.rates, touched[0], touched[-1])
             marts._logged_slices(store, TURNOVER_TABLE, marts.TURNOVER, rows, touched)
-        store.log(name, "BATCH_FINISH", typed.count(), details=str(batch_id))
+        store.log(name, "BATCH_FINISH", lines, details=str(batch_id))
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
     return store.read(marts.TURNOVER)
@@ -179,12 +179,12 @@ def apply_account_files(store: LedgerStore, landing: str, checkpoint: str) -> Da
         )
         fresh = batch if newest is None else batch.where(F.col("file_name") > newest)
         typed = store.stage(typed_feed(fresh, spec))
-        _check(typed, spec)
+        lines = check_lines(typed, spec)
         result = store.stage(upsert(store.read(spec.table), typed, list(spec.keys), spec.names))
         store.overwrite(spec.table, result)
         for r in typed.select("file_name").distinct().orderBy("file_name").collect():
             store.log(name, "FILE_APPLIED", 0, details=r.file_name)
-        store.log(name, "BATCH_FINISH", typed.count(), details=str(batch_id))
+        store.log(name, "BATCH_FINISH", lines, details=str(batch_id))
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
     return store.read(spec.table)

@@ -108,3 +108,14 @@ def import_form101(store, feed_lines: DataFrame, file_name: str, on_error: str =
         raise
     store.log(REPORT_COPY_TABLE, "IMPORT_FINISH", lines)
     return store.read(spec.table).select(*REPORT_COLUMNS)
+
+
+def import_form101_file(store, path: str, on_error: str = "fail") -> DataFrame:
+    """Import an edited report file (or a folder of one) from storage into the copy table."""
+    from .files import read_feed_files
+
+    lines = read_feed_files(store.spark, path, "f101_report")
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    if len(names) != 1:
+        raise ValueError(f"expected one report file under {path}, found {len(names)}")
+    return import_form101(store, lines, names[0], on_error)

@@ -124,3 +124,35 @@ def test_a_rerun_of_the_marts_changes_nothing(spark, tiny):
     assert sorted(map(tuple, store.read(marts.BALANCE).collect())) == before
     assert store.read(marts.BALANCE).where(F.col("on_date") == MART_LO - dt.timedelta(days=1)).count() > 0
     assert store.read(marts.TURNOVER).where(~F.col("on_date").between(MART_LO, MART_HI)).count() == 0
+
+
+def test_delivered_files_are_read_as_numbered_lines_across_splits(spark, tmp_path):
+    from ledgerwerk.sources.files import read_feed_files
+
+    # A made-up balance file, large enough to be split into several parts.
+    body = "".join(f"31.12.2017;{i};51;{i}.5\n" for i in range(1, 200))
+    (tmp_path / "ft_balance_f_1.csv").write_bytes(("ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n" + body).encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512")
+    try:
+        lines = read_feed_files(spark, str(tmp_path), "ft_balance_f")
+        numbers = sorted(r.line_no for r in lines.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert numbers == list(range(1, 201))
+    store = LedgerStore.scratch(spark)
+    assert loads.load_feed(store, lines, "ft_balance_f") == 199
+    assert store.read("ds.ft_balance_f").where(F.col("account_rk") == 7).first().balance_out == money(7.5)
+
+
+def test_exported_file_imports_from_storage(spark, tiny):
+    from ledgerwerk.sources.detail import read_detail
+
+    store = LedgerStore.scratch(spark)
+    report = marts.all_months(store, read_detail(spark, tiny))
+    path = f"{store.root}/export"
+    report_csv.export_form101(store, path)
+    back = report_csv.import_form101_file(store, path)
+    cols = report.columns
+    assert sorted(map(str, back.select(*cols).collect())) == sorted(map(str, report.select(*cols).collect()))

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .scratch import new_run_folder
@@ -191,17 +191,26 @@ class LedgerStore:
         self.ensure(table)
         _, part = TABLES[table]
         slices = sorted(set(slices))
-        before = self._slice_files(table, slices)
         # Rebalance on the slice column: few files per slice, and AQE splits a heavy
-        # slice over several tasks instead of funnelling it through one.
-        rows = self._aligned(table, df).where(F.col(part).isin(slices)).hint("rebalance", part)
+        # slice over several tasks instead of funnelling it through one.  Rows per slice
+        # are observed in the writing (result) stage, where each task counts once.
+        observation = Observation(f"slices-{uuid.uuid4().hex}")
+        rows = (
+            self._aligned(table, df)
+            .where(F.col(part).isin(slices))
+            .hint("rebalance", part)
+            .observe(
+                observation,
+                F.count(F.lit(1)).alias("all"),
+                *[F.count_if(F.col(part) == F.lit(sl)).alias(f"s{i}") for i, sl in enumerate(slices)],
+            )
+        )
         with overwrite_mode(self.spark, "dynamic"):
             rows.write.insertInto(self.name(table), overwrite=True)
-        # Dynamic overwrite rewrites exactly the slices that received rows, with new
-        # files; a requested slice whose files did not change received none.
-        after = self._slice_files(table, slices)
-        rewritten = {sl for sl, files in after.items() if files - before.get(sl, set())}
-        empty = [sl for sl in slices if sl not in rewritten and after.get(sl)]
+        seen = observation.get
+        counts = {sl: int(seen.get(f"s{i}") or 0) for i, sl in enumerate(slices)}
+        # Dynamic overwrite leaves slices without new rows as they were: clear them.
+        empty = [sl for sl in slices if counts[sl] == 0]
         if empty:
             types = dict(schema_columns(TABLES[table][0]))
             nulls = ", ".join(f"CAST(NULL AS {types[c]})" for c in self.columns(table) if c != part)
@@ -211,19 +220,7 @@ class LedgerStore:
                         f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part} = DATE'{sl.isoformat()}') "
                         f"SELECT {nulls} WHERE false"
                     )
-        counts = self.slice_counts(table, slices)
-        return {sl: counts.get(sl, 0) for sl in slices}
-
-    def _slice_files(self, table: str, slices: list[dt.date]) -> dict[dt.date, set[str]]:
-        """Data files of each requested slice, from the file listing (no data is read)."""
-        _, part = TABLES[table]
-        files = self.read(table).where(F.col(part).isin(slices)).inputFiles()
-        out: dict[dt.date, set[str]] = {}
-        for f in files:
-            m = re.search(rf"/{part}=(\d{{4}}-\d{{2}}-\d{{2}})/", f)
-            if m:
-                out.setdefault(dt.date.fromisoformat(m.group(1)), set()).add(f)
-        return out
+        return counts
 
     def slice_counts(self, table: str, slices: Iterable[dt.date]) -> dict[dt.date, int]:
         """Rows per slice, for the given slices (one small row per slice)."""

@@ -21,8 +21,8 @@ from .operators.report import period_accounts as _period_accounts
 from .sources.feeds import headers as _headers
 from .sources.feeds import split_lines as _split_lines
 from .sources.feeds import LOAD_ORDER
-from .functions.dates import month_periods, previous_month
-from .operators.marts import balance_mart_days, opening_balances, turnover_mart
+from .functions.dates import previous_month
+from .operators.marts import balance_mart_days, turnover_mart
 from .operators.report import REPORT_COLUMNS
 from .operators.turnover import TURNOVER_COLUMNS
 from .plans import loads, marts, refresh

@@ -88,15 +88,21 @@ def period_accounts_multi(
         (F.col("ledger_account").try_cast("int") == F.col("l_account"))
         & valid_during("l_start", "l_end", F.col("from_date"), F.col("to_date")),
     )
-    return matched.select(
-        "from_date",
-        "to_date",
-        "account_rk",
-        "char_type",
-        "currency_code",
-        "ledger_account",
-        "chapter",
-    ).distinct()
+    # Partitioned by (account, period) up front, the distinct and the join to the
+    # account facts share one exchange.
+    return (
+        matched.select(
+            "from_date",
+            "to_date",
+            "account_rk",
+            "char_type",
+            "currency_code",
+            "ledger_account",
+            "chapter",
+        )
+        .repartition("account_rk", "from_date")
+        .distinct()
+    )
 
 
 def period_accounts(

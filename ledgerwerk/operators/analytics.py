@@ -13,6 +13,7 @@ from ..functions.temporal import date_range_days, valid_during, valid_on
 from .balances import account_day_spine
 from .lookups import rates_on, versions_on
 from .report import ledger_prefix
+from .skew import hot_values, salted_left_join
 from .turnover import posting_sides
 
 # Top-k runs in two phases: the top rows of each hash bucket, then of the month.
@@ -305,10 +306,12 @@ def enriched_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame
         )
 
     c, d = side("credit"), side("debet")
-    rows = postings.join(
-        c, (F.col("credit_account_rk") == F.col("credit_key")) & (F.col("oper_date") == F.col("credit_day")), "left"
-    ).join(
-        d, (F.col("debet_account_rk") == F.col("debet_key")) & (F.col("oper_date") == F.col("debet_day")), "left"
+    hot = hot_values(postings, ["credit_account_rk", "debet_account_rk"])
+    rows = salted_left_join(
+        postings, c, [("credit_account_rk", "credit_key"), ("oper_date", "credit_day")], hot["credit_account_rk"]
+    )
+    rows = salted_left_join(
+        rows, d, [("debet_account_rk", "debet_key"), ("oper_date", "debet_day")], hot["debet_account_rk"]
     )
     one = F.lit(1).cast(RATE)
     return rows.select(

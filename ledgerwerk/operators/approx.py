@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.constants import MONEY
 from .lookups import versions_on
 from .report import ledger_prefix
+from .skew import hot_values, salted_left_join
 from .turnover import posting_sides
 
 # Relative standard deviation of the distinct-count sketches.  Daily active accounts
@@ -40,9 +41,8 @@ def approx_amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFra
         F.col("account_rk").alias("l_account"), F.col("on_date").alias("l_day"),
         ledger_prefix(F.col("account_number")).alias("ledger"),
     )
-    rows = p.join(
-        ledgers, (F.col("credit_account_rk") == F.col("l_account")) & (F.col("oper_date") == F.col("l_day")), "left"
-    )
+    hot = hot_values(p, ["credit_account_rk"])["credit_account_rk"]
+    rows = salted_left_join(p, ledgers, [("credit_account_rk", "l_account"), ("oper_date", "l_day")], hot)
     q = F.percentile_approx("credit_amount", [0.5, 0.99], QUANTILE_ACCURACY)
     return rows.groupBy(F.trunc("oper_date", "month").alias("month"), "ledger").agg(
         F.count(F.lit(1)).alias("postings"), q.alias("q")

@@ -14,6 +14,7 @@ from ..functions.temporal import date_range_days, valid_on
 from .lookups import rates_on, versions_on
 from .report import ledger_prefix
 from .sizing import broadcast_if_small
+from .skew import hot_values, salted_left_join
 from .turnover import posting_sides
 
 POSTING_COLUMNS = ("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
@@ -266,11 +267,15 @@ def feed_line_shape_issues(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "feed", "file_name", "line_no", "line",
         F.size("fields").cast("int").alias("fields"), F.size("header").cast("int").alias("header_fields"),
     )
-    first = data.groupBy(F.col("file_name").alias("r_file"), F.col("line").alias("r_line")).agg(
-        F.min("line_no").alias("first_no")
-    )
-    flagged = sized.join(
-        first, (F.col("file_name") == F.col("r_file")) & (F.col("line") == F.col("r_line")), "left"
+    line_key = F.xxhash64("file_name", "line")
+    first = data.groupBy(
+        line_key.alias("r_key"), F.col("file_name").alias("r_file"), F.col("line").alias("r_line")
+    ).agg(F.min("line_no").alias("first_no"))
+    keyed = sized.withColumn("line_key", line_key)
+    # One line repeated many times is a hot key: spread its copies over salt buckets.
+    hot = hot_values(keyed, ["line_key"])["line_key"]
+    flagged = salted_left_join(
+        keyed, first, [("line_key", "r_key"), ("file_name", "r_file"), ("line", "r_line")], hot
     )
     issues = _issues(
         ("extra_fields", F.col("fields") > F.col("header_fields")),

@@ -96,3 +96,61 @@ def test_posting_reload_equals_the_replay(spark, tiny):
 def test_currency_names_decode_as_cyrillic(spark, tiny):
     names = [r.currency_name for r in q.load_currencies(spark, tiny).collect() if r.currency_name]
     assert names and all(re.search("[А-я]", n) for n in names)
+
+
+def _all_lines(folder):
+    t = pq.read_table(f"{folder}/feed_lines.parquet").to_pylist()
+    files = {}
+    for r in t:
+        files.setdefault((r["feed"], r["file_name"]), []).append((r["line_no"], r["line"]))
+    for (feed, name), rows in sorted(files.items()):
+        yield feed, name, sorted(rows)
+
+
+def test_shape_issues_equal_a_line_by_line_check(spark, tiny):
+    want = []
+    for feed, name, rows in _all_lines(tiny):
+        enc = "cp1251" if feed == "md_currency_d" else "utf-8"
+        header_fields = len(rows[0][1].decode(enc, errors="replace").lstrip("﻿").split(";"))
+        seen = set()
+        for no, raw in rows[1:]:
+            fields = len(raw.decode(enc, errors="replace").split(";"))
+            if fields > header_fields:
+                want.append((feed, name, no, "extra_fields", fields, header_fields))
+            if fields < header_fields:
+                want.append((feed, name, no, "missing_fields", fields, header_fields))
+            if raw in seen:
+                want.append((feed, name, no, "repeat", fields, header_fields))
+            seen.add(raw)
+    cols = ["feed", "file_name", "line_no", "issue", "fields", "header_fields"]
+    got = q.feed_line_shape_issues(spark, tiny).select(*cols).collect()
+    assert bag(got, cols) == bag(want)
+
+
+def test_bad_values_equal_a_value_by_value_check(spark, tiny):
+    integer = {"section_number", "ledger1_account", "ledger_account"}
+    decimal = {"balance_out", "credit_amount", "debet_amount", "reduced_cource"}
+    want = []
+    for feed, name, rows in _all_lines(tiny):
+        if feed == "f101_report":
+            continue
+        enc = "cp1251" if feed == "md_currency_d" else "utf-8"
+        header = [h.strip().lower() for h in rows[0][1].decode(enc, errors="replace").lstrip("﻿").split(";")]
+        for no, raw in rows[1:]:
+            fields = raw.decode(enc, errors="replace").split(";")
+            for i, col in enumerate(header):
+                v = fields[i] if i < len(fields) else None
+                if v is None or not re.search(r"\S", v):
+                    continue
+                if col.endswith("date"):
+                    kind, ok = "date", _date(v) is not None
+                elif col.endswith("_rk") or col in integer:
+                    kind, ok = "number", re.fullmatch(r"[+-]?[0-9]+", v.strip()) is not None
+                elif col in decimal:
+                    kind, ok = "number", re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v.strip()) is not None
+                else:
+                    continue
+                if not ok:
+                    want.append((feed, name, no, col, v, kind))
+    cols = ["feed", "file_name", "line_no", "column_name", "value", "kind"]
+    assert bag(q.feed_bad_values(spark, tiny).select(*cols).collect(), cols) == bag(want)

@@ -154,3 +154,29 @@ def test_bad_values_equal_a_value_by_value_check(spark, tiny):
                     want.append((feed, name, no, col, v, kind))
     cols = ["feed", "file_name", "line_no", "column_name", "value", "kind"]
     assert bag(q.feed_bad_values(spark, tiny).select(*cols).collect(), cols) == bag(want)
+
+
+def test_file_audit_equals_a_file_by_file_count(spark, tiny):
+    from ledgerwerk.sources.detail import read_table
+    from ledgerwerk.streaming.feeds import file_audit
+
+    want = []
+    for feed, name, rows in _all_lines(tiny):
+        data = rows[1:]
+        null_dates = late = max_late = 0
+        if feed == "ft_posting_f":
+            delivery = dt.datetime.strptime(re.search(r"(\d{8})", name).group(1), "%Y%m%d").date()
+            header = [h.strip().lower() for h in rows[0][1].decode("utf-8").lstrip("﻿").split(";")]
+            at = header.index("oper_date")
+            for _, raw in data:
+                fields = raw.decode("utf-8", errors="replace").split(";")
+                day = _date(fields[at]) if at < len(fields) and re.search(r"\S", fields[at]) else None
+                if day is None:
+                    null_dates += 1
+                elif day < delivery:
+                    late += 1
+                    max_late = max(max_late, (delivery - day).days)
+        want.append((feed, name, len(data), null_dates, late, max_late))
+    cols = ["feed", "file_name", "data_lines", "null_dates", "late_rows", "max_days_late"]
+    got = file_audit(read_table(spark, tiny, "feed_lines")).select(*cols).collect()
+    assert bag(got, cols) == bag(want)

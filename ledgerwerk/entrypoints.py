@@ -22,7 +22,7 @@ from .sources.feeds import headers as _headers
 from .sources.feeds import split_lines as _split_lines
 from .sources.feeds import LOAD_ORDER
 from .functions.dates import previous_month
-from .operators.marts import balance_mart_days, turnover_mart
+from .operators.marts import balance_mart_days, opening_balances, turnover_mart
 from .operators.report import REPORT_COLUMNS
 from .operators.turnover import TURNOVER_COLUMNS
 from .plans import loads, marts, refresh
@@ -236,6 +236,14 @@ def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dormant_accounts(d.accounts, d.postings, d.balances, MART_LO, MART_HI)
 
 
+def account_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement lines per account and valid day: carried in, debit, credit, closing."""
+    from .operators.balances import daily_statement
+
+    d = read_detail(spark, folder)
+    return daily_statement(d.accounts, opening_balances(d, MART_LO), turnover_mart(d, MART_LO, MART_HI), MART_LO, MART_HI)
+
+
 def negative_balance_days(spark: SparkSession, folder: str) -> DataFrame:
     """Account-days with a closing balance below zero."""
     _, days = _balance_days(spark, folder)

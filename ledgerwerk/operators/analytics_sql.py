@@ -374,3 +374,16 @@ e AS (SELECT from_date, chapter, ledger_account, characteristic,
              balance_out_total AS actual FROM r)
 SELECT *, CAST(actual - expected AS DECIMAL(25,8)) AS difference FROM e WHERE actual IS DISTINCT FROM expected
 """
+
+# Statement lines: balance carried in, nominal turnover and closing balance per day.
+ACCOUNT_DAILY_STATEMENT_SQL = f"""
+WITH RECURSIVE {_balance_cte('2018-01-01', '2018-03-31', '2017-12-31')}
+SELECT b.account_rk, b.on_date, g.char_type,
+       CAST(CASE WHEN p.present THEN p.balance_out ELSE 0 END AS DECIMAL(23,8)) AS carried_in,
+       CAST(g.dr AS DECIMAL(23,8)) AS debet_amount, CAST(g.cr AS DECIMAL(23,8)) AS credit_amount,
+       b.balance_out
+FROM bal b
+JOIN grid g ON g.account_rk = b.account_rk AND g.on_date = b.on_date
+JOIN bal p ON p.account_rk = b.account_rk AND p.on_date = b.on_date - INTERVAL 1 DAY
+WHERE b.present AND b.on_date >= DATE '2018-01-01'
+"""

@@ -253,6 +253,44 @@ def balance_days(
         "currency_code",
         "currency_rk",
         "versions",
+        F.coalesce(F.col("dr"), zero).cast(MONEY).alias("debet_amount"),
+        F.coalesce(F.col("cr"), zero).cast(MONEY).alias("credit_amount"),
+        F.col("open").alias("opening"),
+    )
+
+
+def daily_statement(
+    accounts: DataFrame,
+    opening: DataFrame,
+    turnover: DataFrame,
+    lo: dt.date,
+    hi: dt.date,
+) -> DataFrame:
+    """Statement lines: per account and valid day, the balance carried in, the day's
+    nominal debit and credit turnover, and the closing balance.
+
+    The balance carried in is the previous day's closing balance when the account had a
+    row that day (the opening snapshot on ``lo``), else 0 - the value the daily balance
+    procedure starts from.  The lag runs inside the balance plan's account partitioning.
+    """
+    days = balance_days(accounts, opening, turnover, lo, hi)
+    w = Window.partitionBy("account_rk").orderBy("on_date")
+    prev_day = F.lag("on_date").over(w)
+    prev_balance = F.lag("balance_out").over(w)
+    zero = F.lit(0).cast(MONEY)
+    carried = (
+        F.when(F.col("on_date") == F.lit(lo), F.coalesce(F.col("opening"), zero))
+        .when(prev_day == F.date_sub(F.col("on_date"), 1), prev_balance)
+        .otherwise(zero)
+    )
+    return days.select(
+        "account_rk",
+        "on_date",
+        "char_type",
+        carried.cast(MONEY).alias("carried_in"),
+        "debet_amount",
+        "credit_amount",
+        "balance_out",
     )
 
 

@@ -51,6 +51,7 @@ CASES = [
     (q.account_version_gaps, A.ACCOUNT_VERSION_GAPS_SQL),
     (q.account_history_changes, A.ACCOUNT_HISTORY_CHANGES_SQL),
     (q.form101_roll_forward_check, A.FORM101_ROLL_FORWARD_CHECK_SQL),
+    (q.account_daily_statement, A.ACCOUNT_DAILY_STATEMENT_SQL),
 ]
 
 

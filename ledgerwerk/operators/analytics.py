@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.constants import MONEY, RATE, ROUBLE_CODES, WIDE_MONEY
-from ..functions.dates import previous_month
+from ..functions.dates import month_periods, previous_month
 from ..functions.temporal import date_range_days, valid_during, valid_on
-from .balances import account_day_spine
 from .lookups import rates_on, versions_on
 from .report import ledger_prefix
 from .skew import hot_values, salted_left_join
@@ -117,14 +116,44 @@ def daily_balance_extremes(balances: DataFrame) -> DataFrame:
     )
 
 
+def accounts_covering_months(accounts: DataFrame, periods: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """``account_rk, month`` for accounts whose versions together cover every day of the month.
+
+    Interval logic, no expansion to days: versions are clipped to the month and sorted;
+    the month is covered when the first starts on its first day, none starts after the
+    latest end so far plus one, and the latest end reaches its last day.
+    """
+    start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
+    months = F.array(*[F.struct(F.lit(a).alias("m_lo"), F.lit(b).alias("m_hi")) for a, b in periods])
+    clipped = (
+        accounts.where(end.isNull() | (end >= start))
+        .select("account_rk", "data_actual_date", "data_actual_end_date",
+                F.explode(F.filter(months, lambda p: valid_during(start, end, p["m_lo"], p["m_hi"]))).alias("p"))
+        .select(
+            "account_rk",
+            F.col("p.m_lo").alias("month"),
+            F.col("p.m_hi").alias("m_hi"),
+            F.greatest(start, F.col("p.m_lo")).alias("s"),
+            F.least(F.coalesce(end, F.col("p.m_hi")), F.col("p.m_hi")).alias("e"),
+        )
+    )
+    before = Window.partitionBy("account_rk", "month").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    steps = clipped.select(
+        "*", F.max("e").over(before).alias("reach")
+    ).select("*", (F.col("reach").isNotNull() & (F.col("s") > F.date_add(F.col("reach"), 1))).alias("gap"))
+    return (
+        steps.groupBy("account_rk", "month", "m_hi")
+        .agg(F.min("s").alias("first"), F.max("e").alias("last"), F.max(F.col("gap").cast("int")).alias("gaps"))
+        .where((F.col("first") == F.col("month")) & (F.col("last") == F.col("m_hi")) & (F.col("gaps") == 0))
+        .select("account_rk", "month")
+    )
+
+
 def dormant_accounts(
     accounts: DataFrame, postings: DataFrame, balances: DataFrame, lo: dt.date, hi: dt.date
 ) -> DataFrame:
     """Accounts valid every day of a month of ``[lo, hi]`` with no posting in it."""
-    spine = account_day_spine(accounts, lo, hi)
-    covered = spine.groupBy("account_rk", _month("on_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("days")
-    ).where(F.col("days") == F.dayofmonth(F.last_day("month")))
+    covered = accounts_covering_months(accounts, month_periods(lo, hi))
     active = (
         posting_sides(postings.where(F.col("oper_date").between(lo, hi)))
         .where(F.col("account_rk").isNotNull())

@@ -139,3 +139,19 @@ def test_approximate_quantiles_within_rank_bounds(spark, tiny):
             lo = xs[max(0, int((q - 0.01) * len(xs)) - 1)]
             hi = xs[min(len(xs) - 1, int((q + 0.01) * len(xs)))]
             assert lo <= v <= hi
+
+
+def test_month_coverage_by_intervals(spark):
+    accounts = [
+        (D(2017, 12, 1), D(2018, 1, 14), 1, "n", A, 51, "810"),
+        (D(2018, 1, 15), None, 1, "n", A, 51, "810"),                  # adjacent: covered
+        (D(2018, 1, 1), D(2018, 1, 10), 2, "n", A, 51, "810"),
+        (D(2018, 1, 12), None, 2, "n", A, 51, "810"),                  # one-day gap in January
+        (D(2018, 1, 2), None, 3, "n", A, 51, "810"),                   # starts late in January
+        (D(2017, 1, 1), D(2018, 2, 20), 4, "n", A, 51, "810"),
+        (D(2018, 1, 5), D(2018, 1, 6), 4, "n", A, 51, "810"),          # overlap inside coverage
+    ]
+    d = detail(spark, accounts=accounts)
+    months = [(D(2018, 1, 1), D(2018, 1, 31)), (D(2018, 2, 1), D(2018, 2, 28))]
+    got = {(r.account_rk, r.month) for r in analytics.accounts_covering_months(d.accounts, months).collect()}
+    assert got == {(1, D(2018, 1, 1)), (1, D(2018, 2, 1)), (2, D(2018, 2, 1)), (3, D(2018, 2, 1)), (4, D(2018, 1, 1))}

@@ -59,7 +59,7 @@ def account_turnover_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed day of the balance mart, converted as the original seeding script does."""
+    """Seed day of the balance mart, paired with every begun version and rate."""
     return marts.fill_seed(_store(spark), read_detail(spark, folder), SEED_DAY, "started").select(*BALANCE_COLUMNS)
 
 

@@ -54,7 +54,7 @@ def latest_rates_on(rates: DataFrame, day: dt.date) -> DataFrame:
 def seed_balances(
     balances: DataFrame, accounts: DataFrame, rates: DataFrame, day: dt.date
 ) -> DataFrame:
-    """Opening rows of ``day`` converted the way the ledger's seeding script does it.
+    """Opening rows of ``day`` paired with every begun version and every begun rate.
 
     Each snapshot row pairs with every version of its account begun by ``day`` and each
     of those with every rate of the version's currency begun by ``day``; end dates are
@@ -270,8 +270,8 @@ def daily_statement(
     nominal debit and credit turnover, and the closing balance.
 
     The balance carried in is the previous day's closing balance when the account had a
-    row that day (the opening snapshot on ``lo``), else 0 - the value the daily balance
-    procedure starts from.  The lag runs inside the balance plan's account partitioning.
+    row that day (the opening snapshot on ``lo``), else 0 - the value each day's balance
+    starts from.  The lag runs inside the balance plan's account partitioning.
     """
     days = balance_days(accounts, opening, turnover, lo, hi)
     w = Window.partitionBy("account_rk").orderBy("on_date")

@@ -4,7 +4,7 @@ Postings are reduced to one row per day, account and side *before* any join, so
 clearing account that sits on a tenth of all postings costs one row per day after the
 map-side partial aggregation.  Conversion factors are then joined to those few rows.
 
-Conversion follows the daily turnover procedure of the ledger:
+Conversion rules:
 
 * ``match="exact_start"``: the account's currency comes from the version that *starts*
   on the posting day; on other days amounts convert at rate 1.

@@ -51,7 +51,7 @@ def fill_seed(store: LedgerStore, detail: Detail, day: dt.date = SEED_DAY, mode:
     """Replace the seed day of the balance mart from the opening snapshot.
 
     ``mode="valid"`` converts with the version and rate in force; ``mode="started"``
-    pairs every begun version and rate, as the ledger's original script does.
+    pairs every begun version and every begun rate (end dates ignored).
     """
     seed = seed_balances_valid if mode == "valid" else seed_balances
     rows = seed(detail.balances, detail.accounts, detail.rates, day)

@@ -66,3 +66,19 @@ def test_streamed_turnover_equals_batch_turnover_and_survives_a_restart(spark, t
     days = postings.where(F.col("oper_date").isNotNull()).agg(F.min("oper_date"), F.max("oper_date")).first()
     batch = turnover_mart(detail.replace(postings=postings), days[0], days[1])
     assert bag(again.select(*TURN).collect(), TURN) == bag(batch.collect(), TURN)
+
+
+def test_account_stream_restarted_without_checkpoint_keeps_newer_files(spark, tiny):
+    from ledgerwerk import entrypoints as q
+
+    lines = read_table(spark, tiny, FEED_LINES)
+    landing = _land(spark, lines, "md_account_d")
+    store = LedgerStore.scratch(spark)
+    store.overwrite("ds.md_account_d", read_table(spark, tiny, "md_account_d"))
+    streams.apply_account_files(store, landing, new_run_folder(spark, "ckpt"))
+    # A restart that lost its checkpoint sees every file again; older files must not be
+    # applied over newer ones.
+    again = streams.apply_account_files(store, landing, new_run_folder(spark, "ckpt"))
+    batch = q.load_accounts(spark, tiny)
+    cols = batch.columns
+    assert bag(again.select(*cols).collect(), cols) == bag(batch.collect(), cols)

@@ -63,3 +63,30 @@ def test_replacing_one_day_keeps_the_others(spark, tiny):
     after = q.replace_turnover_day(spark, tiny, dt.date(2018, 3, 5))
     key = F.col("on_date") != F.lit(dt.date(2018, 3, 5))
     assert sorted(map(str, before.where(key).collect())) == sorted(map(str, after.where(key).collect()))
+
+
+def test_import_with_junk_fails_cleanly_or_nulls_it(spark, tiny):
+    import pytest
+
+    from ledgerwerk.plans.loads import LoadError
+    from ledgerwerk.plans.store import LedgerStore
+    from ledgerwerk.sources import report_csv
+    from ledgerwerk.sources.detail import read_table
+
+    lines = read_table(spark, tiny, "feed_lines")
+    junk_files = [r.file_name for r in lines.where(F.col("feed") == "f101_report")
+                  .where(F.decode("line", "utf-8").contains("none")).select("file_name").distinct().collect()]
+    if not junk_files:
+        pytest.skip("no edited report with junk values")
+    name = junk_files[0]
+    store = LedgerStore.scratch(spark)
+    good = report_csv.import_form101(store, lines, "f101_report_modified_1.csv")
+    before = sorted(map(str, good.collect()))
+    with pytest.raises(LoadError):
+        report_csv.import_form101(store, lines, name)
+    assert sorted(map(str, store.read("dm.dm_f101_round_f_v2").select(*REPORT_COLUMNS).collect())) == before
+    assert store.log_rows().where(F.col("event_type") == "IMPORT_ERROR").count() == 1
+    nulled = report_csv.import_form101(store, lines, name, on_error="null")
+    data_lines = lines.where((F.col("file_name") == name) & (F.col("line_no") > 1)).count()
+    assert nulled.count() == data_lines
+    assert nulled.where(F.col("balance_out_total").isNull()).count() >= 1

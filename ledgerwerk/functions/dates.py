@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import strip_space
+
 
 def parse_date(col: Column | str) -> Column:
     """Parse delivered date text: ``d.M.yyyy`` (one- or two-digit day and month) or ISO.
@@ -14,7 +16,7 @@ def parse_date(col: Column | str) -> Column:
     Surrounding white space is ignored.  Anything else, including impossible days such
     as ``31.02.2018``, becomes NULL.
     """
-    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    text = strip_space(col)
     return F.coalesce(F.try_to_date(text, "d.M.yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
 
 

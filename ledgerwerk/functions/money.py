@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .constants import MONEY
+from .text import strip_space
 
 # A plain signed decimal number: optional sign, digits with an optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -31,16 +32,16 @@ def zero_if_null(col: Column | str) -> Column:
 
 
 def is_plain_number(text: Column) -> Column:
-    return F.trim(text).rlike(PLAIN_NUMBER)
+    return strip_space(text).rlike(PLAIN_NUMBER)
 
 
 def is_plain_integer(text: Column) -> Column:
-    return F.trim(text).rlike(PLAIN_INTEGER)
+    return strip_space(text).rlike(PLAIN_INTEGER)
 
 
 def parse_money_text(text: Column) -> Column:
     """Typed money from trimmed plain-number text; other text becomes NULL."""
-    t = F.trim(text)
+    t = strip_space(text)
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(MONEY))
 
 

@@ -13,3 +13,10 @@ def null_blank(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(r"(?U)\S"), c)
+
+
+def strip_space(col: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (tabs and Unicode spaces too);
+    Spark's ``trim`` removes only the space character."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

@@ -11,6 +11,7 @@ from ..functions.constants import MONEY, SIDE_ASSET, SIDE_LIABILITY
 from ..functions.dates import parse_date
 from ..functions.money import PLAIN_INTEGER, PLAIN_NUMBER
 from ..functions.temporal import date_range_days, valid_on
+from ..functions.text import strip_space
 from .lookups import rates_on, versions_on
 from .report import ledger_prefix
 from .sizing import broadcast_if_small
@@ -233,7 +234,7 @@ INTEGER_COLUMNS = ("section_number", "ledger1_account", "ledger_account")
 def feed_bad_values(values: DataFrame) -> DataFrame:
     """Typed feed values (from the parsed long form) that do not survive typing."""
     name = F.col("column_name")
-    v = F.trim(F.col("value"))
+    v = strip_space(F.col("value"))
     kind = (
         F.when(name.endswith("date"), "date")
         .when(name.endswith("_rk") | name.isin(*INTEGER_COLUMNS), "integer")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
 from ..functions.money import PLAIN_INTEGER, PLAIN_NUMBER, parse_spreadsheet_amount
-from ..functions.text import null_blank
+from ..functions.text import null_blank, strip_space
 from ..operators.sizing import broadcast_if_small
 
 WINDOWS_1251_FEEDS = ("md_currency_d",)
@@ -52,7 +52,7 @@ def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header names, trimmed and lower-cased."""
     return lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("h_file"),
-        F.transform("fields", lambda c: F.lower(F.trim(c))).alias("header"),
+        F.transform("fields", lambda c: F.lower(strip_space(c))).alias("header"),
     )
 
 
@@ -132,7 +132,7 @@ class FeedSpec:
 
 
 def _typed(raw: Column, kind: str) -> Column:
-    t = F.trim(raw)
+    t = strip_space(raw)
     if kind == DATE:
         return parse_date(raw)
     if kind in (BIGINT, INT):

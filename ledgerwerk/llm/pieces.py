@@ -1,10 +1,8 @@
 """SentencePiece encoding and decoding by vectorised merge rounds.
 
 A text is cut before each run of spaces, as no piece of the vocabulary holds a space
-after another character. The symbols of all distinct segments lie in one flat array. In
-each round, every segment merges the pair of its symbols that has the best rank, the
-leftmost of equals; then the array is compacted. Segments without a pair leave it. This
-is the order in which the library merges, so ids are the same.
+after another character. The distinct segments of a batch are merged together, in the
+order in which the library merges, so ids are the same.
 
 NULL texts count as empty. An empty text has no ids and decodes to an empty text. Each
 row is handled on its own, so repeated rows and other columns don't matter.
@@ -12,7 +10,6 @@ row is handled on its own, so repeated rows and other columns don't matter.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 from itertools import repeat
@@ -23,17 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwerk.llm.flat import gather, slices
+from ledgerwerk.llm.merges import PairTable, merge
 
 SPACE = "▁"
-#: A pair's value is its rank above these bits and the merged piece's id below.
-_ID_BITS = 22
-_ID = (1 << _ID_BITS) - 1
-_NONE = np.int64(1) << 60
-_SLOT_BITS = 18
 #: Segments kept from one batch of rows to the next, by a task.
 CACHED_SEGMENTS = 600_000
-#: Segments with more symbols are merged one by one; rounds would each pass over them.
-LONG_SEGMENT = 400
 
 
 class PieceVocabulary:
@@ -62,98 +53,13 @@ class PieceVocabulary:
             (ids[p[:k]] * size + ids[p[k:]], rank[-model.get_score(i)], i)
             for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         )
-        keys, ranks, merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
-        self.keys, self.values = keys, ranks << _ID_BITS | merged
-        slots = self._slots(keys)
-        self.slot = np.full(1 << _SLOT_BITS, -1, np.int32)
-        self.slot[slots] = np.arange(len(keys))
-        self.slot[np.bincount(slots, minlength=len(self.slot)) > 1] = -2
+        self.pairs = PairTable(size, *(np.array(x, np.int64) for x in zip(*pairs, strict=True)))
         text = [b"" if i in special else names[i].replace(SPACE, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
             text[i] = bytes([b])
         self.text = np.frombuffer(b"".join(text), np.uint8)
         self.text_offsets = np.concatenate(([0], np.cumsum([len(x) for x in text])))
 
-    @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-
-    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The value of each pair; _NONE where it can't merge."""
-        key = left * self.size + right
-        at = self.slot[self._slots(key)]
-        crowded = np.flatnonzero(at == -2)
-        at[crowded] = np.minimum(np.searchsorted(self.keys, key[crowded]), len(self.keys) - 1)
-        return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.values[at], _NONE)
-
-
-def merge_rounds(vocabulary: PieceVocabulary, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the symbols of every segment until no pair remains; the symbols left, and
-    the offsets of each segment's."""
-    segment = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    done: list[tuple[np.ndarray, np.ndarray]] = []
-    pairs = np.full(len(symbols), _NONE)
-    if len(symbols) > 1:
-        pairs[:-1] = np.where(segment[:-1] == segment[1:], vocabulary.pair(symbols[:-1], symbols[1:]), _NONE)
-    symbols = symbols.copy()
-    while len(symbols):
-        first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-        count = np.diff(np.concatenate((first, [len(symbols)])))
-        place = np.arange(len(symbols)) - np.repeat(first, count)
-        best = np.minimum.reduceat(pairs >> _ID_BITS << _ID_BITS | place, first)
-        merges = best < _NONE
-        if not merges.all():
-            stay = np.repeat(merges, count)
-            done.append((segment[~stay], symbols[~stay]))
-            symbols, segment, pairs = symbols[stay], segment[stay], pairs[stay]
-            best, count = best[merges], count[merges]
-            first = np.cumsum(count) - count
-            if not len(symbols):
-                break
-        at = first + (best & _ID)
-        symbols[at] = pairs[at] & _ID
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        at -= np.arange(len(at))  # each segment before has lost one symbol
-        symbols, segment, pairs = symbols[keep], segment[keep], pairs[keep]
-        for left in (at - 1, at):
-            left = left[(left >= 0) & (left < len(symbols))]
-            right = np.minimum(left + 1, len(symbols) - 1)
-            joined = (segment[left] == segment[right]) & (left != right)
-            pairs[left] = np.where(joined, vocabulary.pair(symbols[left], symbols[right]), _NONE)
-    if not done:
-        return symbols, offsets
-    segment, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
-    order = np.argsort(segment, kind="stable")
-    return symbols[order], np.concatenate(([0], np.cumsum(np.bincount(segment, minlength=len(offsets) - 1))))
-
-
-def merge_long(vocabulary: PieceVocabulary, symbols: np.ndarray) -> np.ndarray:
-    """The same merges for one long segment, by a queue of its pairs."""
-    ids, after = symbols.tolist(), list(range(1, len(symbols) + 1))
-    before, version = list(range(-1, len(symbols) - 1)), [0] * len(symbols)
-    found = vocabulary.pair(symbols[:-1], symbols[1:]).tolist()
-    queue = [(v >> _ID_BITS, i, v & _ID, 0, 0) for i, v in enumerate(found) if v < _NONE]
-    heapq.heapify(queue)
-    table = dict(zip(vocabulary.keys.tolist(), vocabulary.values.tolist(), strict=True))
-    while queue:
-        _, i, merged, mine, its = heapq.heappop(queue)
-        j = after[i]
-        if version[i] != mine or j >= len(ids) or version[j] != its:
-            continue
-        ids[i], after[i] = merged, after[j]
-        version[i] += 1
-        version[j] = -1
-        if after[j] < len(ids):
-            before[after[j]] = i
-        for left in (before[i], i):
-            right = after[left] if left >= 0 else len(ids)
-            if right < len(ids) and ids[left] >= 0 and ids[right] >= 0:
-                value = table.get(ids[left] * vocabulary.size + ids[right])
-                if value is not None:
-                    heapq.heappush(queue, (value >> _ID_BITS, left, value & _ID, version[left], version[right]))
-    return np.array([x for x, v in zip(ids, version, strict=True) if v >= 0], np.int64)
-
 
 class PieceEncoder:
     """Encodes batches of texts; keeps segments that it has met."""
@@ -174,19 +80,8 @@ class PieceEncoder:
         symbols = np.where(symbols < 0, -1 - points.astype(np.int64), symbols)
         count = np.array([len(x) + 1 for x in new])
         offsets = np.concatenate(([0], np.cumsum(count)))
-        long = count > LONG_SEGMENT
-        parts = []
-        if not long.all():
-            rows = np.flatnonzero(~long)
-            at, bounds = gather(offsets, rows)
-            merged, ends = merge_rounds(self.vocabulary, symbols[at], bounds)
-            parts.append((np.repeat(rows, np.diff(ends)), merged))
-        for i in np.flatnonzero(long):
-            merged = merge_long(self.vocabulary, symbols[offsets[i] : offsets[i + 1]])
-            parts.append((np.full(len(merged), i), merged))
-        row, merged = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(row, kind="stable")
-        row, merged = self._with_bytes(row[order], merged[order])
+        merged, ends = merge(self.vocabulary.pairs, symbols, offsets)
+        row, merged = self._with_bytes(np.repeat(np.arange(len(new)), np.diff(ends)), merged)
         sizes = np.bincount(row, minlength=len(new))
         self.slots.update(zip(new, range(len(self.offsets) - 1, len(self.offsets) - 1 + len(new)), strict=True))
         self.ids = np.concatenate((self.ids, merged.astype(np.int32)))

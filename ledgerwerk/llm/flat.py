@@ -95,7 +95,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         to = max(int(np.searchsorted(ends, low + _WINDOW, "right")), at + 1)
         size = int(ends[to - 1] - low)
         if len(powers) < size:
-            powers, inverses = (np.cumprod(np.concatenate(([1], np.full(size, b, np.uint64))).astype(np.uint64)) for b in (_BASE, _INVERSE))
+            powers, inverses = (np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, _INVERSE))
         total = np.zeros(size + 1, np.uint64)
         np.cumsum(_LOWER[data[low : low + size]] * powers[:size], out=total[1:])
         begin = starts[at:to] - low

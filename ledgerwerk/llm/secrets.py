@@ -30,7 +30,7 @@ CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])(?=[+/_=0-9-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,
 #: Documents whose words train the models.
 SAMPLE_DOCUMENTS = 2000
 #: Log-likelihood ratio, in nats, from which a word counts as random, and per character.
-LEAST_RATIO, LEAST_RATE = 12.0, 0.5
+LEAST_RATIO, LEAST_RATE = 12.0, 0.8
 
 _CLASSES = "abcdefghijklmnopqrstuvwxyz0_"  # digits are one class, other signs another
 _FROM, _TO = "123456789+/=-.", "000000000_____"

@@ -2,9 +2,10 @@
 
 The test items, cut into parts of up to 32 words, form an inverted index. Every passage
 of every document (64 words, one each 32) is a query. A part's score is its share of the
-score that its own text would get. Upper bounds come first: one over the whole index,
-then one for each block of parts; only where a bound reaches the threshold are postings
-read. All parts from the threshold on are hits. A hit counts if the passage's
+score that its own text would get. Upper bounds come first, one for each block of parts:
+the block's highest weights of its parts' leading terms, plus the most that other terms
+can add. Only where a bound reaches the threshold are postings read, so no part from the
+threshold on is missed. A hit counts if the passage's
 surroundings hold both the item's question and its answer, word run by word run.
 
 An item's answer is its last quarter. NULL and empty texts, and items without a word,
@@ -25,7 +26,7 @@ from ledgerwerk.llm.flat import NON_LETTERS, gather, shingles, slices, words
 
 PART, PASSAGE = 32, 64
 #: Share of a part's own score from which a passage is a hit.
-THRESHOLD = 0.6
+THRESHOLD = 0.7
 #: Share of the question's and of the answer's runs of three words that must occur.
 OVERLAP = 0.8
 #: Parts in a block of the index, and words of items in one index. More items are searched
@@ -42,7 +43,7 @@ def _parts(count: int) -> list[tuple[int, int]]:
 
 
 class ItemIndex:
-    """Postings of item parts, by block and term, with the highest weight of each term."""
+    """Postings of item parts, by block and term, with each block's highest weights."""
 
     def __init__(self, texts: list[str | None]):
         found = words(next(slices(pa.array(texts, pa.string()), 1 << 62)), NON_LETTERS)
@@ -61,16 +62,22 @@ class ItemIndex:
         rarity = np.log(1 + (len(parts) - frequency + 0.5) / (frequency + 0.5))
         weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[part] / max(length.mean() if len(parts) else 1, 1)))
         weight /= np.bincount(part, weight, len(parts))[part]
-        self.best = np.zeros(len(self.terms))
-        np.maximum.at(self.best, term, weight)
+        # Leading terms: the heaviest of each part, up to half of its score.
+        order = np.lexsort((-weight, part))
+        part, term, weight = part[order], term[order], weight[order]
+        before = np.cumsum(weight) - weight
+        lead = before - before[np.searchsorted(part, part)] < 0.5
+        rest = 1 - np.bincount(part, weight * lead, len(parts))
+        self.leads = np.zeros(len(self.terms), bool)
+        self.leads[term[lead]] = True
         self.blocks = []
         for low in range(0, len(parts), BLOCK):
             own = np.flatnonzero((part >= low) & (part < low + BLOCK))
             own = own[np.argsort(term[own], kind="stable")]
             offsets = np.concatenate(([0], np.cumsum(np.bincount(term[own], minlength=len(self.terms)))))
             best = np.zeros(len(self.terms))
-            np.maximum.at(best, term[own], weight[own])
-            self.blocks.append((offsets, part[own], weight[own], best))
+            np.maximum.at(best, term[own], weight[own] * lead[own])
+            self.blocks.append((offsets, part[own] - low, weight[own], best, rest[low : low + BLOCK].max()))
 
     @staticmethod
     def _halves(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,20 +87,20 @@ class ItemIndex:
     def search(self, term: np.ndarray, passage: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
         """All (passage, part) with a score from the threshold on, for queries given as
         pairs of term and passage."""
-        bound = np.bincount(passage, self.best[term], passages)
-        stay = bound[passage] >= THRESHOLD
-        key = np.unique(passage[stay] * len(self.terms) + term[stay])
-        passage, term = key // len(self.terms), key % len(self.terms)
+        leading = np.flatnonzero(self.leads[term])
+        bounds = [np.bincount(passage[leading], best[term[leading]], passages) + rest >= THRESHOLD for *_, best, rest in self.blocks]
+        stay = np.logical_or.reduce(bounds)[passage]
+        passage, term = passage[stay], term[stay]
         hits = []
-        for offsets, parts, weights, best in self.blocks:
-            bound = np.bincount(passage, best[term], passages)
-            stay = np.flatnonzero(bound[passage] >= THRESHOLD)
-            at, ends = gather(offsets, term[stay])
-            pair = np.repeat(passage[stay], np.diff(ends)) * len(self.item) + parts[at]
-            pair, place = np.unique(pair, return_inverse=True)
-            hits.append(pair[np.bincount(place, weights[at], len(pair)) >= THRESHOLD])
-        found = np.concatenate(hits) if hits else np.zeros(0, np.int64)
-        return found // max(len(self.item), 1), found % max(len(self.item), 1)
+        for low, (bound, (offsets, parts, weights, *_)) in enumerate(zip(bounds, self.blocks, strict=True)):
+            stay = bound[passage]
+            key = np.unique(passage[stay] * len(self.terms) + term[stay])
+            own, place = np.unique(key // len(self.terms), return_inverse=True)
+            at, ends = gather(offsets, key % len(self.terms))
+            cell = np.repeat(place, np.diff(ends)) * BLOCK + parts[at]
+            cell = np.flatnonzero(np.bincount(cell, weights[at]) >= THRESHOLD)
+            hits.append((own[cell // BLOCK], cell % BLOCK + low * BLOCK))
+        return tuple(np.concatenate(x) for x in zip(*hits, strict=True))
 
     def contained(self, item: int, near: np.ndarray) -> tuple[float, float]:
         """Shares of an item's question and answer that a run of words holds."""

@@ -14,32 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwerk.llm.places import PLACE, with_places, without
 from ledgerwerk.plans.scratch import new_run_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ARRIVALS = "doc_id long, digest string, place struct<file: string, row: long>"
+ARRIVALS = f"doc_id long, digest string, place {PLACE}"
 
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def with_places(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with ``place``, the file and row that hold each. Rows that don't
-    come straight from Parquet files are written to the folder first."""
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    try:
-        return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
-    except AnalysisException:
-        docs.select("doc_id", "text").write.parquet(f"{folder}/documents")
-        return with_places(docs.sparkSession.read.parquet(f"{folder}/documents"), folder)
-
-
 def keep_newest(arrivals: DataFrame) -> DataFrame:
     """Keyed state over a stream of arrivals: per digest, what stays and the count."""
     return arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keep"), F.count("*").alias("group_size"))
@@ -64,7 +53,7 @@ def run_stream(spark: SparkSession, arrivals: str, folder: str, files_per_batch:
         query.awaitTermination()
     finally:
         spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
-    changes = spark.read.schema("digest string, keep struct<doc_id: long, place: struct<file: string, row: long>>, group_size long, batch int").parquet(f"{folder}/groups")
+    changes = spark.read.schema(f"digest string, keep struct<doc_id: long, place: {PLACE}>, group_size long, batch int").parquet(f"{folder}/groups")
     latest = F.max_by(F.struct("keep", "group_size"), "batch").alias("latest")
     return changes.groupBy("digest").agg(latest).select("digest", "latest.*")
 
@@ -74,7 +63,7 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, f
     place of the row that stays), ``group_size``, ``digest``."""
     spark = docs.sparkSession
     folder = new_run_folder(spark, "exact-dedup")
-    placed = with_places(docs, folder)
+    placed = with_places(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), folder)
     arrivals = f"{folder}/arrivals"
     placed.select("doc_id", digest(F.col("text")).alias("digest"), "place").write.parquet(arrivals)
     groups = run_stream(spark, arrivals, folder, files_per_batch)
@@ -103,3 +92,10 @@ def dedup_report(docs: DataFrame) -> DataFrame:
         (F.col("place") == F.col("keep.place")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, less those of which an equal text stays."""
+    rows = with_places(docs, new_run_folder(docs.sparkSession, "exact-dedup"), "_place")
+    groups = exact_groups(rows.select("doc_id", "text"))
+    return without(rows, groups.where(F.col("place") != F.col("keep.place")).select(F.col("place").alias("_place")), "_place")

@@ -38,7 +38,7 @@ SMALL, BLOCK = 16, 8
 #: 10,000 such pairs differs in more).
 SKETCH_BITS = 16
 _TOKEN_BITS = np.uint64(44)
-SET = "struct<key: long, size: int, sketch: long, buckets: array<struct<depth: int, bucket: long>>, tokens: array<int>>"
+SET = "struct<key: long, size: int, sketch: long, buckets: array<struct<depth: int, bucket: long>>>"
 
 
 def runs_for(recall: float, similarity: float = SIMILARITY) -> int:
@@ -89,7 +89,7 @@ def _paths(tokens: np.ndarray, offsets: np.ndarray, runs: int) -> tuple[np.ndarr
 
 
 def describe(texts: pa.Array, runs: int) -> pa.Array:
-    """Key, size, sketch, buckets and tokens of each text's set."""
+    """Key, size, sketch and buckets of each text's set."""
     tokens, offsets = _distinct(texts)
     filled = np.flatnonzero(np.diff(offsets))
     key, sketch = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
@@ -106,7 +106,6 @@ def describe(texts: pa.Array, runs: int) -> pa.Array:
         "size": pa.array(np.diff(offsets).astype(np.int32)),
         "sketch": pa.array(sketch.view(np.int64)),
         "buckets": pa.ListArray.from_arrays(pa.array(ends), buckets),
-        "tokens": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens.astype(np.uint32).view(np.int32))),
     }
     return pa.StructArray.from_arrays([*columns.values()], [*columns])
 
@@ -121,6 +120,21 @@ def word_sets(text: Column, runs: int) -> Column:
     return described(text)
 
 
+def tokens_of(text: Column) -> Column:
+    """The set of each text, as 32-bit tokens."""
+
+    @F.arrow_udf("array<int>")
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = []
+            for part in slices(batch):
+                tokens, offsets = _distinct(part)
+                parts.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens.astype(np.uint32).view(np.int32))))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    return listed(text)
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs of keys that met in a bucket and whose sizes and sketches allow the
     similarity."""
@@ -141,11 +155,13 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return pairs.where(alike).select(F.col("a.key").alias("low"), F.col("b.key").alias("high")).distinct()
 
 
-def near_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs of different sets, ``low`` and ``high``, at least as similar as asked."""
+def near_links(placed: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of different sets, ``low`` and ``high``, at least as similar as asked. Whole
+    sets are made again, from the texts of the pairs alone: one text per set."""
     pairs = _candidates(sets.select("key", "size", "sketch", "buckets").dropDuplicates(["key"])).checkpoint()
     needed = pairs.select(F.col("low").alias("key")).union(pairs.select("high")).distinct()
-    tokens = sets.select("key", "tokens").join(needed, "key", "left_semi").dropDuplicates(["key"])
+    sources = sets.select("key", "place").join(needed, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"))
+    tokens = placed.join(sources, "place").select("key", tokens_of(F.col("text")).alias("tokens"))
     both = pairs.join(tokens.toDF("low", "a"), "low").join(tokens.toDF("high", "b"), "high")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= similarity * (F.size("a") + F.size("b") - shared)).select("low", "high")
@@ -161,7 +177,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     described = placed.select("doc_id", "place", word_sets(F.col("text"), runs_for(recall, similarity)).alias("set"))
     described.select("doc_id", "place", "set.*").write.parquet(f"{folder}/sets")
     documents = spark.read.parquet(f"{folder}/sets")
-    links = near_links(documents, similarity).checkpoint()
+    links = near_links(placed, documents, similarity).checkpoint()
     degree = links.select(F.col("low").alias("key")).union(links.select("high")).groupBy("key").agg(F.count("*").alias("n_links"))
     joined = components(links).withColumnRenamed("node", "key").join(degree, "key")
     rows = documents.select("doc_id", "place", "key").join(joined, "key", "left").select(

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwerk.llm import contamination, exact_dedup, near_join, pieces, secrets, token_counts
+from ledgerwerk.llm import contamination, exact_dedup, language_model, near_join, personal_data, pieces, secrets, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,21 @@ def _tokenizer(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document."""
+    return language_model.document_scores(_table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text."""
     return exact_dedup.dedup_report(_table(spark, folder, "documents"))

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from ledgerwerk.llm.places import PLACE, with_places, without
 from ledgerwerk.plans.scratch import new_run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; without preallocated files, as each of many partitions has its own.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ARRIVALS = f"doc_id long, digest string, place {PLACE}"
 
 
@@ -42,8 +45,9 @@ def run_stream(spark: SparkSession, arrivals: str, folder: str, files_per_batch:
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE}
+    for key, value in STATE.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         query = (
@@ -52,7 +56,8 @@ def run_stream(spark: SparkSession, arrivals: str, folder: str, files_per_batch:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     changes = spark.read.schema(f"digest string, keep struct<doc_id: long, place: {PLACE}>, group_size long, batch int").parquet(f"{folder}/groups")
     latest = F.max_by(F.struct("keep", "group_size"), "batch").alias("latest")
     return changes.groupBy("digest").agg(latest).select("digest", "latest.*")

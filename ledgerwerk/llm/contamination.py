@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwerk.llm.flat import NON_LETTERS, gather, shingles, slices, words
+from ledgerwerk.llm.flat import NON_WORDS, gather, shingles, slices, words
 
 PART, PASSAGE = 32, 64
 #: Share of a part's own score from which a passage is a hit.
@@ -46,7 +46,7 @@ class ItemIndex:
     """Postings of item parts, by block and term, with each block's highest weights."""
 
     def __init__(self, texts: list[str | None]):
-        found = words(next(slices(pa.array(texts, pa.string()), 1 << 62)), NON_LETTERS)
+        found = words(next(slices(pa.array(texts or [None], pa.string()), 1 << 62)), NON_WORDS)
         runs = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
         self.sizes = [len(x) for x in runs]
         parts = [(i, x[a:b]) for i, x in enumerate(runs) if len(x) for a, b in _parts(len(x))]
@@ -110,7 +110,7 @@ class ItemIndex:
     def find(self, texts: pa.Array) -> list[list[tuple[int, float, float]]]:
         """Per text: the items that it holds, with both shares."""
         out: list[list[tuple[int, float, float]]] = [[] for _ in range(len(texts))]
-        found = words(texts, NON_LETTERS)
+        found = words(texts, NON_WORDS)
         if not len(self.terms) or not len(found.hashes):
             return out
         # Half-passages: passage p of a text covers its half-passages p and p + 1.

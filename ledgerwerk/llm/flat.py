@@ -23,6 +23,8 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: Every ASCII character but letters: words are runs of letters of any script.
 NON_LETTERS = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
+#: Every ASCII character but letters and digits.
+NON_WORDS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LOWER[65:91] += np.uint64(32)

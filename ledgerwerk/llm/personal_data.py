@@ -103,7 +103,7 @@ class Graph:
                 spans.append((number, *m.span()))
                 features.append(_features(m[0]))
         self.spans = spans
-        self.features = np.array(features, float).reshape(len(spans), -1)
+        self.features = np.array(features, float).reshape(len(spans), len(_features("0")))
         self.links = [np.array(x, int).reshape(-1, 2) for x in (chain, skips)]
 
 

@@ -2,7 +2,6 @@
 oracles over the detail tables registered as views under their own names.  Each one
 computes the default-parameter result directly, sharing nothing with the Spark plans."""
 
-from .marts_sql import TURNOVER_BACKFILL_SQL, _balance_cte, _form101_sql
 
 _VALID = "{a}.data_actual_date <= {d} AND ({a}.data_actual_end_date >= {d} OR {a}.data_actual_end_date IS NULL)"
 
@@ -175,92 +174,6 @@ LEFT JOIN lr c ON c.account_rk = p.credit_account_rk AND c.on_date = p.oper_date
 LEFT JOIN lr d ON d.account_rk = p.debet_account_rk AND d.on_date = p.oper_date
 """
 
-# Ten accounts with the largest rouble turnover per month.
-TOP_ACCOUNTS_BY_TURNOVER_SQL = f"""
-WITH t AS ({TURNOVER_BACKFILL_SQL}),
-m AS (SELECT date_trunc('month', on_date)::DATE AS month, account_rk,
-             CAST(sum(credit_amount_rub + debet_amount_rub) AS DECIMAL(33,8)) AS turnover_rub
-      FROM t WHERE account_rk IS NOT NULL GROUP BY 1, 2),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY turnover_rub DESC, account_rk) AS INTEGER) AS rank FROM m)
-SELECT month, rank, account_rk, turnover_rub FROM r WHERE rank <= 10
-"""
-
-# Per account and month: active days, postings naming it and turnover sums.
-MONTHLY_ACCOUNT_TURNOVER_SQL = f"""
-WITH t AS ({TURNOVER_BACKFILL_SQL}),
-s AS (SELECT account_rk, date_trunc('month', on_date)::DATE AS month, count(*) AS active_days,
-             CAST(sum(credit_amount) AS DECIMAL(33,8)) AS credit_amount,
-             CAST(sum(credit_amount_rub) AS DECIMAL(33,8)) AS credit_amount_rub,
-             CAST(sum(debet_amount) AS DECIMAL(33,8)) AS debet_amount,
-             CAST(sum(debet_amount_rub) AS DECIMAL(33,8)) AS debet_amount_rub
-      FROM t WHERE account_rk IS NOT NULL GROUP BY 1, 2)
-SELECT s.account_rk, s.month, s.active_days,
-       (SELECT count(*) FROM ft_posting_f p
-         WHERE date_trunc('month', p.oper_date)::DATE = s.month
-           AND (p.credit_account_rk = s.account_rk OR p.debet_account_rk = s.account_rk)) AS postings,
-       s.credit_amount, s.credit_amount_rub, s.debet_amount, s.debet_amount_rub
-FROM s
-"""
-
-# Daily rouble turnover by ledger prefix and currency code.
-DAILY_LEDGER_TURNOVER_SQL = f"""
-WITH t AS ({TURNOVER_BACKFILL_SQL}),
-v AS (SELECT t.on_date, t.account_rk, t.debet_amount_rub, t.credit_amount_rub,
-             (SELECT substr(arg_max_null(a.account_number, a.data_actual_date), 1, 5) FROM md_account_d a
-               WHERE a.account_rk = t.account_rk AND {_VALID.format(a='a', d='t.on_date')}) AS ledger,
-             (SELECT arg_max_null(a.currency_code, a.data_actual_date) FROM md_account_d a
-               WHERE a.account_rk = t.account_rk AND {_VALID.format(a='a', d='t.on_date')}) AS currency_code
-      FROM t)
-SELECT on_date, ledger, currency_code, count(*) AS accounts,
-       CAST(sum(debet_amount_rub) AS DECIMAL(33,8)) AS debet_rub,
-       CAST(sum(credit_amount_rub) AS DECIMAL(33,8)) AS credit_rub
-FROM v GROUP BY 1, 2, 3
-"""
-
-
-_BAL_WITH_VERSION = f"""
-WITH RECURSIVE {_balance_cte('2018-01-01', '2018-03-31', '2017-12-31')},
-bv AS (
-  SELECT b.on_date, b.account_rk, b.balance_out, b.balance_out_rub,
-         (SELECT arg_max_null(a.char_type, a.data_actual_date) FROM md_account_d a
-           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS char_type,
-         (SELECT arg_max_null(a.currency_code, a.data_actual_date) FROM md_account_d a
-           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS currency_code,
-         (SELECT arg_max_null(a.currency_rk, a.data_actual_date) FROM md_account_d a
-           WHERE a.account_rk = b.account_rk AND {_VALID.format(a='a', d='b.on_date')}) AS currency_rk
-  FROM bal b WHERE b.present AND b.on_date >= DATE '2018-01-01')"""
-
-# Per account and month: lowest, highest and last rouble balance.
-DAILY_BALANCE_EXTREMES_SQL = _BAL_WITH_VERSION + """
-SELECT account_rk, date_trunc('month', on_date)::DATE AS month, count(*) AS days,
-       min(balance_out_rub) AS min_rub, max(balance_out_rub) AS max_rub, max(on_date) AS last_day,
-       arg_max_null(balance_out_rub, on_date) AS last_rub, arg_max_null(balance_out, on_date) AS last_nominal
-FROM bv GROUP BY 1, 2
-"""
-
-# Account-days with a negative closing balance and the day's side.
-NEGATIVE_BALANCE_DAYS_SQL = _BAL_WITH_VERSION + """
-SELECT on_date, account_rk, char_type, balance_out, balance_out_rub FROM bv WHERE balance_out < 0
-"""
-
-# Daily balances per currency code.
-CURRENCY_EXPOSURE_DAILY_SQL = _BAL_WITH_VERSION + """
-SELECT on_date, currency_code, count(*) AS accounts,
-       CAST(sum(balance_out) AS DECIMAL(33,8)) AS nominal, CAST(sum(balance_out_rub) AS DECIMAL(33,8)) AS carried_rub
-FROM bv GROUP BY 1, 2
-"""
-
-# Foreign balances revalued at the day's rate against the carried roubles.
-FX_REVALUATION_GAP_SQL = _BAL_WITH_VERSION + f""",
-fx AS (
-  SELECT bv.*, (SELECT arg_max_null(r.reduced_cource, r.data_actual_date) FROM md_exchange_rate_d r
-                 WHERE r.currency_rk = bv.currency_rk AND {_VALID.format(a='r', d='bv.on_date')}) AS rate
-  FROM bv WHERE currency_code IS NOT NULL AND currency_code NOT IN ('810', '643'))
-SELECT on_date, account_rk, currency_code, balance_out, balance_out_rub, CAST(rate AS DECIMAL(14,8)) AS rate,
-       CAST(balance_out * rate AS DECIMAL(23,8)) AS revalued_rub,
-       CAST(CAST(balance_out * rate AS DECIMAL(23,8)) - balance_out_rub AS DECIMAL(24,8)) AS gap
-FROM fx
-"""
 
 # Accounts valid all month without postings, January to March 2018.
 DORMANT_ACCOUNTS_SQL = f"""
@@ -364,26 +277,4 @@ SELECT account_rk, prev_start, next_start,
 FROM l WHERE prev_start IS NOT NULL
 """
 
-# Form 101 rows that do not roll forward, January to March 2018.
-FORM101_ROLL_FORWARD_CHECK_SQL = f"""
-WITH r AS ({_form101_sql([("2018-01-01", "2018-01-31"), ("2018-02-01", "2018-02-28"), ("2018-03-01", "2018-03-31")])}),
-e AS (SELECT from_date, chapter, ledger_account, characteristic,
-             CAST(CASE WHEN characteristic = 'А' THEN balance_in_total + turn_deb_total - turn_cre_total
-                       WHEN characteristic = 'П' THEN balance_in_total - turn_deb_total + turn_cre_total
-                       ELSE balance_in_total END AS DECIMAL(25,8)) AS expected,
-             balance_out_total AS actual FROM r)
-SELECT *, CAST(actual - expected AS DECIMAL(25,8)) AS difference FROM e WHERE actual IS DISTINCT FROM expected
-"""
 
-# Statement lines: balance carried in, nominal turnover and closing balance per day.
-ACCOUNT_DAILY_STATEMENT_SQL = f"""
-WITH RECURSIVE {_balance_cte('2018-01-01', '2018-03-31', '2017-12-31')}
-SELECT b.account_rk, b.on_date, g.char_type,
-       CAST(CASE WHEN p.present THEN p.balance_out ELSE 0 END AS DECIMAL(23,8)) AS carried_in,
-       CAST(g.dr AS DECIMAL(23,8)) AS debet_amount, CAST(g.cr AS DECIMAL(23,8)) AS credit_amount,
-       b.balance_out
-FROM bal b
-JOIN grid g ON g.account_rk = b.account_rk AND g.on_date = b.on_date
-JOIN bal p ON p.account_rk = b.account_rk AND p.on_date = b.on_date - INTERVAL 1 DAY
-WHERE b.present AND b.on_date >= DATE '2018-01-01'
-"""

@@ -53,11 +53,19 @@ def check_lines(typed: DataFrame, spec: FeedSpec) -> int:
     return stats["lines"]
 
 
+def require_delivery(feed_lines: DataFrame, what: str) -> None:
+    """Raise :class:`LoadError` if no file was delivered; a file with only its header is
+    an empty delivery and no error."""
+    if feed_lines.isEmpty():
+        raise LoadError(f"{what}: no file was delivered")
+
+
 def load_feed(store: LedgerStore, feed_lines: DataFrame, feed: str) -> int:
     """Load one feed into its detail table; returns the number of data lines read."""
     spec = FEEDS[feed]
     store.log(spec.log_name, "START", 0)
     try:
+        require_delivery(feed_lines.where(F.col("feed") == feed), spec.log_name)
         typed = store.stage(typed_feed(feed_lines, spec))
         lines = check_lines(typed, spec)
         if spec.keys:

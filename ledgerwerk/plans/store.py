@@ -239,9 +239,12 @@ class LedgerStore:
         rows_processed: int = 0,
         details: str | None = None,
         slices: dict[dt.date, int] | None = None,
+        files: dict[str, int] | None = None,
     ) -> None:
-        """Append log events: one row, or one per slice when ``slices`` is given."""
-        if slices is None:
+        """Append log events: one row, or one per slice or file when those are given."""
+        if files is not None:
+            data = [(event_type, table_name, int(n), name, None) for name, n in sorted(files.items())]
+        elif slices is None:
             data = [(event_type, table_name, int(rows_processed), details, None)]
         else:
             data = [(event_type, table_name, int(n), details, d) for d, n in sorted(slices.items())]

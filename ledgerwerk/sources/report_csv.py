@@ -81,7 +81,7 @@ def import_form101(store, feed_lines: DataFrame, file_name: str, on_error: str =
     still not a number fails the import with the copy unchanged, or becomes NULL with
     ``on_error="null"``.
     """
-    from ..plans.loads import LoadError, typed_feed
+    from ..plans.loads import LoadError, require_delivery, typed_feed
     from ..sources.feeds import FEEDS
 
     if on_error not in ("fail", "null"):
@@ -89,6 +89,7 @@ def import_form101(store, feed_lines: DataFrame, file_name: str, on_error: str =
     spec = FEEDS["f101_report"]
     store.log(REPORT_COPY_TABLE, "IMPORT_START", 0)
     try:
+        require_delivery(feed_lines.where(F.col("file_name") == file_name), file_name)
         typed = store.stage(typed_feed(feed_lines, spec, file_name))
         lines = typed.count()
         if on_error == "fail":

@@ -13,6 +13,7 @@ files apply in ``file_name`` order.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,16 @@ def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 8)
     )
 
 
-def _applied(store: LedgerStore, query_name: str, batch_id: int) -> bool:
-    return (
-        store.log_rows()
-        .where((F.col("table_name") == query_name) & (F.col("event_type") == "BATCH_FINISH"))
-        .where(F.col("details") == str(batch_id))
-        .limit(1)
-        .count()
-        > 0
-    )
+def _new_files(store: LedgerStore, query_name: str, batch: DataFrame) -> DataFrame:
+    """The lines of files that the query hasn't applied yet. Files are told by name, not by
+    batch number, which starts again with each new checkpoint."""
+    applied = store.log_rows().where((F.col("table_name") == query_name) & (F.col("event_type") == "FILE_APPLIED"))
+    return store.stage(batch.join(applied.select(F.col("details").alias("file_name")).distinct(), "file_name", "left_anti"))
+
+
+def _lines_per_file(lines: DataFrame) -> dict[str, int]:
+    """Lines of each file of a batch; files per batch are bounded by the stream."""
+    return {r.file_name: r["count"] for r in lines.groupBy("file_name").count().collect()}
 
 
 def _run(stream: DataFrame, checkpoint: str, apply_batch) -> None:
@@ -62,15 +64,15 @@ def ingest_postings(store: LedgerStore, landing: str, checkpoint: str) -> DataFr
     name = "STREAM.FT_POSTING_F"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, name, batch_id):
+        fresh = _new_files(store, name, batch)
+        files = _lines_per_file(fresh)
+        if not files:
             return
-        typed = store.stage(typed_feed(batch, spec))
+        typed = store.stage(typed_feed(fresh, spec))
         check_lines(typed, spec)
         store.append(spec.table, typed.select(*spec.names))
-        per_file = {r.file_name: r["count"] for r in typed.groupBy("file_name").count().collect()}
-        for file_name, n in sorted(per_file.items()):
-            store.log(spec.log_name, "APPEND_FINISH", n, details=file_name)
-        store.log(name, "BATCH_FINISH", sum(per_file.values()), details=str(batch_id))
+        store.log(name, "FILE_APPLIED", files=files)
+        store.log(spec.log_name, "APPEND_FINISH", files=dict.fromkeys(files, 0) | _lines_per_file(typed))
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
     return store.read(spec.table)
@@ -90,10 +92,12 @@ def maintain_turnover(
     name = "STREAM.DM_ACCOUNT_TURNOVER_F"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, name, batch_id):
+        fresh = _new_files(store, name, batch)
+        files = _lines_per_file(fresh)
+        if not files:
             return
-        typed = store.stage(typed_feed(batch, spec))
-        lines = check_lines(typed, spec)
+        typed = store.stage(typed_feed(fresh, spec))
+        check_lines(typed, spec)
         store.append(spec.table, typed.select(*spec.names))
         touched = sorted(
             r.oper_date for r in typed.where(F.col("oper_date").isNotNull()).select("oper_date").distinct().collect()
@@ -102,7 +106,7 @@ def maintain_turnover(
             received = store.read(spec.table).where(F.col("oper_date").isin(touched))
             rows = account_turnover(received, detail.accounts, detail.rates, touched[0], touched[-1])
             marts._logged_slices(store, TURNOVER_TABLE, marts.TURNOVER, rows, touched)
-        store.log(name, "BATCH_FINISH", lines, details=str(batch_id))
+        store.log(name, "FILE_APPLIED", files=files)
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
     return store.read(marts.TURNOVER)
@@ -117,7 +121,7 @@ def file_audit(batch: DataFrame) -> DataFrame:
     from ..functions.dates import parse_date
     from ..sources.feeds import field
 
-    delivery = F.to_date(F.regexp_extract(F.col("file_name"), r"(\d{8})", 1), "yyyyMMdd")
+    delivery = F.try_to_timestamp(F.regexp_extract(F.col("file_name"), r"(\d{8})", 1), F.lit("yyyyMMdd")).cast("date")
     is_posting = F.col("feed") == "ft_posting_f"
     oper = parse_date(field("oper_date"))
     late_days = F.datediff(delivery, oper)
@@ -149,42 +153,40 @@ def audit_files(store: LedgerStore, landing: str, checkpoint: str, audit_path: s
     spark = store.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, name, batch_id):
+        fresh = _new_files(store, name, batch)
+        files = _lines_per_file(fresh)
+        if not files:
             return
-        audit = store.stage(file_audit(batch))
-        audit.write.mode("append").parquet(audit_path)
-        store.log(name, "BATCH_FINISH", audit.count(), details=str(batch_id))
+        store.stage(file_audit(fresh)).write.mode("append").parquet(audit_path)
+        store.log(name, "FILE_APPLIED", files=files)
 
     _run(landing_stream(spark, landing), checkpoint, apply)
     return spark.read.schema(AUDIT_COLUMNS).parquet(audit_path)
 
 
 def apply_account_files(store: LedgerStore, landing: str, checkpoint: str) -> DataFrame:
-    """Upsert arriving account files into the account table in delivery order.
+    """Upsert arriving account files into the account table.
 
-    A file whose name sorts before the newest applied file is not applied again, so a
-    restart never puts an older file over a newer one.
+    The rows of each batch are kept beside the store, in a folder named after its files,
+    which a repeated batch replaces. For each key, the row of the newest file among all
+    received wins, in whatever order files arrive.
     """
     spec = FEEDS["md_account_d"]
     name = "STREAM.MD_ACCOUNT_D"
+    received = f"{store.root}/received/{spec.feed}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, name, batch_id):
+        fresh = _new_files(store, name, batch)
+        files = _lines_per_file(fresh)
+        if not files:
             return
-        newest = (
-            store.log_rows()
-            .where((F.col("table_name") == name) & (F.col("event_type") == "FILE_APPLIED"))
-            .agg(F.max("details").alias("m"))
-            .collect()[0]["m"]
-        )
-        fresh = batch if newest is None else batch.where(F.col("file_name") > newest)
         typed = store.stage(typed_feed(fresh, spec))
-        lines = check_lines(typed, spec)
-        result = store.stage(upsert(store.read(spec.table), typed, list(spec.keys), spec.names))
-        store.overwrite(spec.table, result)
-        for r in typed.select("file_name").distinct().orderBy("file_name").collect():
-            store.log(name, "FILE_APPLIED", 0, details=r.file_name)
-        store.log(name, "BATCH_FINISH", lines, details=str(batch_id))
+        check_lines(typed, spec)
+        key = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+        typed.write.mode("overwrite").parquet(f"{received}/files={key}")
+        rows = store.spark.read.schema(typed.schema).parquet(received)
+        store.overwrite(spec.table, store.stage(upsert(store.read(spec.table), rows, list(spec.keys), spec.names)))
+        store.log(name, "FILE_APPLIED", files=files)
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
     return store.read(spec.table)

@@ -82,3 +82,41 @@ def test_account_stream_restarted_without_checkpoint_keeps_newer_files(spark, ti
     batch = q.load_accounts(spark, tiny)
     cols = batch.columns
     assert bag(again.select(*cols).collect(), cols) == bag(batch.collect(), cols)
+
+
+def test_account_files_in_reverse_order_and_a_second_landing_folder_lose_nothing(spark, tiny):
+    from ledgerwerk import entrypoints as q
+
+    lines = read_table(spark, tiny, FEED_LINES).where(F.col("feed") == "md_account_d")
+    store = LedgerStore.scratch(spark)
+    store.overwrite("ds.md_account_d", read_table(spark, tiny, "md_account_d"))
+    names = sorted((r.file_name for r in lines.select("file_name").distinct().collect()), reverse=True)
+    for part in (names[: len(names) // 2], names[len(names) // 2 :]):  # each with a new checkpoint
+        landing = new_run_folder(spark, "landing")
+        lines.where(F.col("file_name").isin(part)).write.parquet(landing)
+        got = streams.apply_account_files(store, landing, new_run_folder(spark, "ckpt"))
+    batch = q.load_accounts(spark, tiny)
+    assert bag(got.select(*batch.columns).collect(), batch.columns) == bag(batch.collect(), batch.columns)
+
+
+def test_a_day_that_a_later_run_left_is_not_complete(spark):
+    store, days = LedgerStore.scratch(spark), [MART_LO + dt.timedelta(days=k) for k in range(3)]
+    for event in ("START", "FINISH"):
+        store.log(refresh.BALANCE_TABLE, event, slices=dict.fromkeys(days, 1))
+    assert refresh.last_complete_balance_day(store, days[0], days[2]) == days[2]
+    store.log(refresh.BALANCE_TABLE, "START", slices={days[1]: 0})
+    assert refresh.last_complete_balance_day(store, days[0], days[2]) == days[0]
+
+
+def test_a_missing_delivery_is_an_error_and_keeps_the_table(spark, tiny):
+    import pytest
+
+    from ledgerwerk.plans import loads
+
+    store = LedgerStore.scratch(spark)
+    store.overwrite("ds.ft_posting_f", read_table(spark, tiny, "ft_posting_f"))
+    lines = read_table(spark, tiny, FEED_LINES).where(F.col("feed") != "ft_posting_f")
+    with pytest.raises(loads.LoadError):
+        loads.load_feed(store, lines, "ft_posting_f")
+    assert store.read("ds.ft_posting_f").count() == read_table(spark, tiny, "ft_posting_f").count()
+    assert [r.event_type for r in store.log_rows().orderBy("event_timestamp").collect()] == ["START", "ERROR"]

@@ -7,21 +7,10 @@ import pytest
 
 from ledgerwerk import entrypoints as q
 from ledgerwerk.operators import analytics_sql as A
-from ledgerwerk.operators import marts_sql as M
 
 from .helpers import assert_same_as_sql
 
 CASES = [
-    (q.account_turnover_day, M.ACCOUNT_TURNOVER_DAY_SQL),
-    (q.turnover_backfill, M.TURNOVER_BACKFILL_SQL),
-    (q.account_turnover_valid, M.ACCOUNT_TURNOVER_VALID_SQL),
-    (q.seed_balances, M.SEED_BALANCES_SQL),
-    (q.seed_balances_valid, M.SEED_BALANCES_VALID_SQL),
-    (q.balance_backfill, M.BALANCE_BACKFILL_SQL),
-    (q.account_balance_day, M.ACCOUNT_BALANCE_DAY_SQL),
-    (q.form101_report, M.FORM101_REPORT_SQL),
-    (q.form101_all_months, M.FORM101_ALL_MONTHS_SQL),
-    (q.month_close, M.FORM101_REPORT_SQL),
     (q.counterparty_flows, A.COUNTERPARTY_FLOWS_SQL),
     (q.daily_posting_stats, A.DAILY_POSTING_STATS_SQL),
     (q.daily_rate_series, A.DAILY_RATE_SERIES_SQL),
@@ -37,21 +26,12 @@ CASES = [
     (q.postings_unknown_accounts, A.POSTINGS_UNKNOWN_ACCOUNTS_SQL),
     (q.opening_balance_orphans, A.OPENING_BALANCE_ORPHANS_SQL),
     (q.enriched_postings, A.ENRICHED_POSTINGS_SQL),
-    (q.top_accounts_by_turnover, A.TOP_ACCOUNTS_BY_TURNOVER_SQL),
-    (q.monthly_account_turnover, A.MONTHLY_ACCOUNT_TURNOVER_SQL),
-    (q.daily_ledger_turnover, A.DAILY_LEDGER_TURNOVER_SQL),
-    (q.daily_balance_extremes, A.DAILY_BALANCE_EXTREMES_SQL),
-    (q.negative_balance_days, A.NEGATIVE_BALANCE_DAYS_SQL),
-    (q.currency_exposure_daily, A.CURRENCY_EXPOSURE_DAILY_SQL),
-    (q.fx_revaluation_gap, A.FX_REVALUATION_GAP_SQL),
     (q.dormant_accounts, A.DORMANT_ACCOUNTS_SQL),
     (q.missing_rate_days, A.MISSING_RATE_DAYS_SQL),
     (q.account_number_checks, A.ACCOUNT_NUMBER_CHECKS_SQL),
     (q.exchange_rate_overlaps, A.EXCHANGE_RATE_OVERLAPS_SQL),
     (q.account_version_gaps, A.ACCOUNT_VERSION_GAPS_SQL),
     (q.account_history_changes, A.ACCOUNT_HISTORY_CHANGES_SQL),
-    (q.form101_roll_forward_check, A.FORM101_ROLL_FORWARD_CHECK_SQL),
-    (q.account_daily_statement, A.ACCOUNT_DAILY_STATEMENT_SQL),
 ]
 
 

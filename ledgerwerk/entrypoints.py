@@ -23,7 +23,7 @@ from .sources.feeds import split_lines as _split_lines
 from .sources.feeds import LOAD_ORDER
 from .functions.dates import previous_month
 from .operators.marts import balance_mart_days, opening_balances, turnover_mart
-from .operators.report import REPORT_COLUMNS
+from .operators.report import REPORT_COLUMNS, chart_totals
 from .operators.turnover import TURNOVER_COLUMNS
 from .plans import loads, marts, refresh
 from .plans.scratch import new_run_folder
@@ -139,7 +139,7 @@ def _load_one(spark: SparkSession, folder: str, feed: str, init: bool = True) ->
 
 def load_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Full reload of postings from the delivered posting files."""
-    return _load_one(spark, folder, "ft_posting_f").select(
+    return _load_one(spark, folder, "ft_posting_f", init=False).select(
         "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"
     )
 
@@ -172,18 +172,18 @@ def load_currencies(spark: SparkSession, folder: str) -> DataFrame:
 def load_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The six feeds loaded in order; returns this run's load log."""
     store = _store(spark)
-    loads.init_detail(store, folder)
+    loads.init_detail(store, folder, replaced=("ft_posting_f",))
     return loads.load_all(store, read_table(spark, folder, FEED_LINES))
 
 
 def feeds_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load every feed, then build the marts and all monthly reports from the loaded tables."""
     store = _store(spark)
-    loads.init_detail(store, folder)
-    log = loads.load_all(store, read_table(spark, folder, FEED_LINES))
-    failed = log.where(F.col("event_type") == "ERROR").collect()
+    loads.init_detail(store, folder, replaced=("ft_posting_f",))
+    loads.load_all(store, read_table(spark, folder, FEED_LINES))
+    failed = store.log_rows(store.run_id).where(F.col("event_type") == "ERROR").first()
     if failed:
-        raise loads.LoadError(f"feed {failed[0].table_name} failed to load")
+        raise loads.LoadError(f"{failed.table_name} failed to load: {failed.details}")
     return marts.all_months(store, loads.stored_detail(store)).select(*REPORT_COLUMNS)
 
 
@@ -297,6 +297,17 @@ def ledger_chart_as_of(spark: SparkSession, folder: str, day: dt.date = dt.date(
     return analytics.ledger_chart_as_of(read_detail(spark, folder).ledger, day)
 
 
+def ledger_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rouble flows between ledger prefixes."""
+    d = read_detail(spark, folder)
+    return analytics.ledger_flow_matrix(d.postings, d.accounts, d.rates)
+
+
+def form101_chart_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Form 101 subtotals by first-order account, section and chapter."""
+    return chart_totals(form101_all_months(spark, folder), read_detail(spark, folder).ledger)
+
+
 def enriched_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Postings with both accounts' attributes and rouble amounts."""
     d = read_detail(spark, folder)

@@ -350,3 +350,14 @@ def enriched_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame
         (F.col("credit_amount") * F.coalesce("credit_rate", one)).cast(MONEY).alias("credit_amount_rub"),
         (F.col("debet_amount") * F.coalesce("debet_rate", one)).cast(MONEY).alias("debet_amount_rub"),
     )
+
+
+def ledger_flow_matrix(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly rouble flows from each debit ledger to each credit ledger; a NULL ledger
+    (no account, valid version or number) is a group of its own."""
+    rows = enriched_postings(postings.where(F.col("oper_date").isNotNull()), accounts, rates)
+    return rows.groupBy(_month("oper_date").alias("month"), "debet_ledger", "credit_ledger").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("debet_amount_rub").cast(WIDE_MONEY).alias("debet_amount_rub"),
+        F.sum("credit_amount_rub").cast(WIDE_MONEY).alias("credit_amount_rub"),
+    )

@@ -1,4 +1,4 @@
-"""Approximate aggregates that stay cheap at scale (HyperLogLog++ and quantile sketches)."""
+"""Approximate aggregates that stay cheap at scale (distinct-count and quantile sketches)."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from .turnover import posting_sides
 
 # Relative standard deviation of the distinct-count sketches.  Daily active accounts
 # must be within 2% on 95% of days and 5% on all: 0.8% puts 2% at 2.5 and 5% at 6
-# standard errors.  Counterparties must be within 5%: 1% puts that at 5 standard errors.
+# standard errors.
 DAILY_RSD = 0.008
-COUNTERPARTY_RSD = 0.01
+# Counterparties must be within 5%: 2**14 registers put that at 6 standard errors.  These
+# sketches grow with what they hold, as most accounts have few counterparties.
+COUNTERPARTY_LOG_REGISTERS = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -70,5 +72,5 @@ def approx_distinct_counterparties(postings: DataFrame) -> DataFrame:
     ).select("month", "pair.account_rk", "pair.other")
     return pairs.groupBy("month", "account_rk").agg(
         F.count(F.lit(1)).alias("postings"),
-        F.approx_count_distinct("other", COUNTERPARTY_RSD).alias("counterparties"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("other", COUNTERPARTY_LOG_REGISTERS)).alias("counterparties"),
     )

@@ -204,3 +204,38 @@ def form101(
     return grouped.select(
         *REPORT_KEY, *[F.col(c).cast(MONEY).alias(c) for c in REPORT_COLUMNS[len(REPORT_KEY):]]
     )
+
+
+def chart_totals(report: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Report subtotals per period and side on three levels of the ledger chart: first-order
+    account, section and chapter.
+
+    A report row's place in the chart is that of its latest-started entry in force during
+    the period. Columns that a level doesn't group by are NULL.
+    """
+    chart = ledger.select(
+        F.col("chapter").alias("l_chapter"), F.col("ledger_account").alias("l_account"),
+        "section_number", "ledger1_account", "start_date", "end_date",
+    )
+    key = ["from_date", "to_date", "chapter", "ledger_account"]
+    entry = (
+        F.col("chapter").eqNullSafe(F.col("l_chapter"))
+        & (F.col("ledger_account").cast("int") == F.col("l_account"))
+        & valid_during("start_date", "end_date", F.col("from_date"), F.col("to_date"))
+    )
+    places = report.select(*key).distinct().join(chart, entry, "left").groupBy(*key).agg(
+        F.max_by(F.struct("section_number", "ledger1_account"), "start_date").alias("place")
+    )
+    places = places.select(*[F.col(c).alias(f"p_{c}") for c in key], "place")
+    same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in key]
+    section, account, none = F.col("place.section_number"), F.col("place.ledger1_account"), F.lit(None).cast("int")
+
+    def level(name: str, section: F.Column, account: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("level"), section.alias("section_number"), account.alias("ledger1_account"))
+
+    levels = F.array(level("account", section, account), level("section", section, none), level("chapter", none, none))
+    measures = [c for c in REPORT_COLUMNS if c.startswith(("balance_", "turn_"))]
+    rows = report.join(places, same).select("from_date", "chapter", "characteristic", *measures, F.inline(levels))
+    return rows.groupBy("from_date", "level", "chapter", "section_number", "ledger1_account", "characteristic").agg(
+        *[F.sum(m).cast("decimal(33,8)").alias(m) for m in measures]
+    )

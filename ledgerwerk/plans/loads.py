@@ -109,10 +109,23 @@ def load_all(store: LedgerStore, feed_lines: DataFrame) -> DataFrame:
     return store.log_rows(run).select("table_name", "event_type", "rows_processed")
 
 
-def init_detail(store: LedgerStore, folder: str) -> None:
-    """Copy the detail tables of ``folder`` into the store's ``ds`` tables."""
+def load_outcomes(store: LedgerStore) -> DataFrame:
+    """How the store's latest run left each detail table: ``outcome`` (``FINISH``,
+    ``ERROR``, or NULL if the run stopped before it), lines read and rows now stored."""
+    ended = store.log_rows(store.run_id).where(F.col("event_type").isin("FINISH", "ERROR"))
+    by_table = {r.table_name: r for r in ended.collect()}  # one row per feed
+    rows = []
+    for spec in (FEEDS[feed] for feed in LOAD_ORDER):
+        end = by_table.get(spec.log_name)
+        rows.append((spec.log_name, end and end.event_type, end and end.rows_processed, store.read(spec.table).count()))
+    return store.spark.createDataFrame(rows, "table_name string, outcome string, rows_processed bigint, table_rows bigint")
+
+
+def init_detail(store: LedgerStore, folder: str, replaced: tuple[str, ...] = ()) -> None:
+    """Copy the detail tables of ``folder`` into the store's ``ds`` tables, but for those
+    whose content is about to be ``replaced``."""
     spark = store.spark
-    for name in DETAIL_TABLES:
+    for name in [t for t in DETAIL_TABLES if t not in replaced]:
         store.overwrite(f"ds.{name}", read_table(spark, folder, name))
 
 

@@ -36,6 +36,12 @@ TABLES: dict[str, tuple[str, str | None]] = {
         f"debet_amount {MONEY}, oper_date date",
         "oper_date",
     ),
+    # Postings that streams received, by delivered file.
+    "ds.ft_posting_received": (
+        f"credit_account_rk bigint, debet_account_rk bigint, credit_amount {MONEY}, "
+        f"debet_amount {MONEY}, oper_date date, file_name string",
+        "file_name",
+    ),
     "ds.md_account_d": (
         "data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, "
         "char_type string, currency_rk bigint, currency_code string",
@@ -95,8 +101,8 @@ TABLES["dm.dm_f101_round_f_v2"] = (TABLES["dm.dm_f101_round_f"][0], None)
 def overwrite_mode(spark: SparkSession, mode: str):
     """Run a write under ``spark.sql.sources.partitionOverwriteMode = mode``.
 
-    ``insertInto`` takes the mode from the session, not from writer options.  The
-    previous value is restored afterwards.
+    ``insertInto`` takes the mode from the session of the written rows (a stream's batches
+    have their own), not from writer options.  The previous value is restored afterwards.
     """
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
@@ -181,6 +187,14 @@ class LedgerStore:
         self.ensure(table)
         self._aligned(table, df).write.insertInto(self.name(table), overwrite=False)
 
+    def replace_present(self, table: str, df: DataFrame) -> None:
+        """Replace the slices that ``df`` has rows for; writing the same rows again
+        changes nothing."""
+        self.ensure(table)
+        rows = self._aligned(table, df).hint("rebalance", TABLES[table][1])
+        with overwrite_mode(df.sparkSession, "dynamic"):
+            rows.write.insertInto(self.name(table), overwrite=True)
+
     def replace_slices(
         self, table: str, df: DataFrame, slices: Iterable[dt.date]
     ) -> dict[dt.date, int]:
@@ -205,7 +219,7 @@ class LedgerStore:
                 *[F.count_if(F.col(part) == F.lit(sl)).alias(f"s{i}") for i, sl in enumerate(slices)],
             )
         )
-        with overwrite_mode(self.spark, "dynamic"):
+        with overwrite_mode(df.sparkSession, "dynamic"):
             rows.write.insertInto(self.name(table), overwrite=True)
         seen = observation.get
         counts = {sl: int(seen.get(f"s{i}") or 0) for i, sl in enumerate(slices)}

@@ -28,6 +28,8 @@ def report_lines(report: DataFrame) -> DataFrame:
         col = F.col(c)
         if c in ("from_date", "to_date"):
             col = F.date_format(col, "yyyy-MM-dd")
+        elif c not in SORT_KEY:  # a plain cast may write small amounts with an exponent
+            col = F.translate(F.format_number(col, 8), ",", "")
         return F.coalesce(col.cast("string"), F.lit(""))
 
     body = report.select(
@@ -43,7 +45,7 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``line`` in ``line_no`` order as one text file (in folder ``path``)."""
-    lines.orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:

@@ -4,10 +4,10 @@ Delivered files land in a folder as Parquet files of raw lines (``feed, file_nam
 line_no, line``), one file per delivery.  A file-source stream picks them up in arrival
 order; each micro-batch is applied with ``foreachBatch`` to the ledger store.
 
-Exactly-once: every applied batch is recorded in the load log under its batch id and
-the query's name.  Spark replays the last uncommitted batch after a restart, and a
-batch already recorded is skipped, so no file is lost or applied twice.  Within a batch
-files apply in ``file_name`` order.
+Exactly-once: each file's rows are written to a slice of their own, named after the file,
+and the file is then recorded in the load log under the query's name.  Recorded files are
+skipped.  A file whose batch stopped between the two steps is written again, over its own
+slice, so no file is lost or applied twice, with or without the old checkpoint.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from ..plans.store import LedgerStore
 from ..sources.detail import Detail
 from ..sources.feeds import FEEDS, records
 
+RECEIVED = "ds.ft_posting_received"
 FEED_LINE_SCHEMA = "feed string, file_name string, line_no bigint, line binary"
 
 
@@ -59,7 +60,8 @@ def _run(stream: DataFrame, checkpoint: str, apply_batch) -> None:
 
 
 def ingest_postings(store: LedgerStore, landing: str, checkpoint: str) -> DataFrame:
-    """Append the postings of every arriving posting file; log rows per file."""
+    """Add the postings of every arriving posting file to those stored; log rows per file.
+    Returns the stored postings and all received ones."""
     spec = FEEDS["ft_posting_f"]
     name = "STREAM.FT_POSTING_F"
 
@@ -70,12 +72,12 @@ def ingest_postings(store: LedgerStore, landing: str, checkpoint: str) -> DataFr
             return
         typed = store.stage(typed_feed(fresh, spec))
         check_lines(typed, spec)
-        store.append(spec.table, typed.select(*spec.names))
+        store.replace_present(RECEIVED, typed)
         store.log(name, "FILE_APPLIED", files=files)
         store.log(spec.log_name, "APPEND_FINISH", files=dict.fromkeys(files, 0) | _lines_per_file(typed))
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)
-    return store.read(spec.table)
+    return store.read(spec.table).unionByName(store.read(RECEIVED).drop("file_name"))
 
 
 def maintain_turnover(
@@ -84,7 +86,7 @@ def maintain_turnover(
 ) -> DataFrame:
     """Keep the turnover mart current from arriving posting files.
 
-    Each batch appends its postings to the stream's postings table, then recomputes
+    Each batch adds its postings to those received, then recomputes
     exactly the days its rows touch (late rows included) from all postings received,
     and replaces those day slices.  ``detail`` supplies accounts and rates.
     """
@@ -98,12 +100,12 @@ def maintain_turnover(
             return
         typed = store.stage(typed_feed(fresh, spec))
         check_lines(typed, spec)
-        store.append(spec.table, typed.select(*spec.names))
+        store.replace_present(RECEIVED, typed)
         touched = sorted(
             r.oper_date for r in typed.where(F.col("oper_date").isNotNull()).select("oper_date").distinct().collect()
         )
         if touched:
-            received = store.read(spec.table).where(F.col("oper_date").isin(touched))
+            received = store.read(RECEIVED).where(F.col("oper_date").isin(touched))
             rows = account_turnover(received, detail.accounts, detail.rates, touched[0], touched[-1])
             marts._logged_slices(store, TURNOVER_TABLE, marts.TURNOVER, rows, touched)
         store.log(name, "FILE_APPLIED", files=files)
@@ -148,7 +150,7 @@ def file_audit(batch: DataFrame) -> DataFrame:
 
 
 def audit_files(store: LedgerStore, landing: str, checkpoint: str, audit_path: str) -> DataFrame:
-    """Append one audit row per arriving file to the Parquet table at ``audit_path``."""
+    """Write one audit row per arriving file to the Parquet table at ``audit_path``."""
     name = "STREAM.FILE_AUDIT"
     spark = store.spark
 
@@ -157,11 +159,13 @@ def audit_files(store: LedgerStore, landing: str, checkpoint: str, audit_path: s
         files = _lines_per_file(fresh)
         if not files:
             return
-        store.stage(file_audit(fresh)).write.mode("append").parquet(audit_path)
+        rows = file_audit(fresh).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("file_name").parquet(audit_path)
         store.log(name, "FILE_APPLIED", files=files)
 
     _run(landing_stream(spark, landing), checkpoint, apply)
-    return spark.read.schema(AUDIT_COLUMNS).parquet(audit_path)
+    columns = [c.split(" ")[0] for c in AUDIT_COLUMNS.split(", ")]
+    return spark.read.schema(AUDIT_COLUMNS).parquet(audit_path).select(*columns)
 
 
 def apply_account_files(store: LedgerStore, landing: str, checkpoint: str) -> DataFrame:

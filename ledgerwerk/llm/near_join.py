@@ -42,9 +42,12 @@ SET = "struct<key: long, size: int, sketch: long, buckets: array<struct<depth: i
 
 
 def runs_for(recall: float, similarity: float = SIMILARITY) -> int:
-    """Runs after which two sets of the similarity have met with the wanted probability."""
-    shared = 2 * similarity / (1 + similarity)
-    return math.ceil(math.log(1 - recall) / (-SAMPLED * shared))
+    """Runs after which two sets of the similarity have met at the deepest level with the
+    wanted probability. Of a larger set, at least ``similarity`` is shared."""
+    met = 1.0
+    for _ in range(DEPTHS):
+        met = 1 - math.exp(-SAMPLED * similarity * met)
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
 def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,20 @@ def test_near_copies_equal_brute_force(spark):
     assert all(root[i] == root[c] for i, c in got.items())
 
 
+def test_large_groups_of_different_near_copies_stay_whole(spark):
+    draw, rows = random.Random(5), []
+    for group in range(40):
+        words = prose(7000 + group, 200, 5000).split()
+        for k in range(100):
+            changed = list(words)
+            for at in draw.sample(range(200), 2):
+                changed[at] = f"new{k}"
+            rows.append((1000 * group + k, " ".join(changed)))
+    got = near_join.near_report(spark.createDataFrame(rows, DOCS)).collect()
+    apart = {r.doc_id // 1000 for r in got if r.class_id != r.doc_id // 1000 * 1000}
+    assert len(got) == len(rows) and len(apart) <= 1
+
+
 def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     items = [(i, prose(1000 + i, 20 + 5 * i, 4000)) for i in range(12)] + [(50, None), (51, "")]
     docs = [(i, prose(i, 200, 4000)) for i in range(30)]

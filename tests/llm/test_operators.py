@@ -97,6 +97,25 @@ def test_large_groups_of_different_near_copies_stay_whole(spark):
     assert len(got) == len(rows) and len(apart) <= 1
 
 
+@pytest.mark.parametrize("large", [4096, 50])
+def test_all_links_among_documents_with_a_shared_passage_are_counted(spark, monkeypatch, large):
+    monkeypatch.setattr(near_join, "LARGE", large)
+    monkeypatch.setattr(near_join, "BLOCK", 64)
+    passage, rows = prose(1, 160, 5000), []
+    for i in range(300):
+        own = prose(8000 + i // 2, 44, 5000).split()
+        rows.append((i, " ".join([passage, *own[: 22 + i % 2 * 3], *prose(9000 + i, 15, 5000).split()])))
+    rows += [(1000 + i, f"{prose(3, 200, 5000)} end{i}") for i in range(200)]
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    want = dict.fromkeys(sets, 0)
+    for a in sets:
+        for b in sets:
+            want[a] += a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    got = {r.doc_id: r.n_links for r in near_join.near_report(spark.createDataFrame(rows, DOCS)).collect()}
+    assert 200 < sum(want[i] for i in range(300)) < 3000
+    assert sum(got[i] != want[i] for i in want) <= 4
+
+
 def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     items = [(i, prose(1000 + i, 20 + 5 * i, 4000)) for i in range(12)] + [(50, None), (51, "")]
     docs = [(i, prose(i, 200, 4000)) for i in range(30)]

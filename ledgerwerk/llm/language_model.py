@@ -2,7 +2,8 @@
 
 Word counts come from all training documents. The most frequent words are the network's
 vocabulary; all others share one class, within which the count decides. The weights learn
-from whole texts of a bounded sample of training documents, by truncated backpropagation.
+from all training texts, by truncated backpropagation: in each round, tasks learn from
+their share of the texts, and their weights are averaged by the tokens they have read.
 Scores cover every word and the end of every text, and the state is carried through it.
 
 Beside the score stands the base: the same text under add-one smoothed counts alone. In
@@ -28,9 +29,12 @@ from ledgerwerk.llm.flat import slices, words
 from ledgerwerk.llm.gated_network import Network, new_weights
 from ledgerwerk.plans.scratch import new_run_folder
 
-#: Words of the network, words whose counts are shipped, and documents that it learns from.
-VOCABULARY, SHIPPED, SAMPLE = 1024, 200_000, 3000
-RATE, PASSES = 0.03, 1
+#: Words of the network, and words whose counts are shipped.
+VOCABULARY, SHIPPED = 1024, 200_000
+#: Rounds between which weights are averaged; each text is learnt from in one of them.
+RATE, ROUNDS = 0.03, 4
+#: Tasks that add up the weights of a round for the driver.
+_ADDERS = 8
 #: The token after the last word of a text.
 END = np.uint64(0)
 
@@ -77,6 +81,7 @@ class LanguageModel:
         self.total, self.types = total, types
         self.rare, self.rare_types = total - int(own.sum()), types - int((own > 0).sum())
         self.weights = new_weights(np.append(own, self.rare))
+        self.squares = Network(self.weights, 0).squares
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words are shipped, their counts, and all words' ids in the network."""
@@ -84,13 +89,26 @@ class LanguageModel:
         known = self.words[at] == hashes
         return known, np.where(known, self.times[at], 0), np.where(known, self.ids[at], self.other)
 
-    def learn(self, texts: pa.Array) -> None:
-        network = Network(self.weights, 0)
-        for _ in range(PASSES):
-            for part in slices(texts):
+    def learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What one task learns from its texts: the sum over tokens of weights and squares."""
+        network, read = Network(dict(self.weights), 0), 0
+        network.squares = {k: v.copy() for k, v in self.squares.items()}
+        for batch in batches:
+            for part in slices(batch.column(0)):
                 hashes, offsets = tokens(part)
                 network.run(self.find(hashes)[2], offsets, RATE)
-        self.weights = network.w
+                read += len(hashes)
+        if read:
+            flat = np.concatenate([x.ravel() for x in (*network.w.values(), *network.squares.values())])
+            yield _sum_row(flat.astype(np.float64) * read, read)
+
+    def take(self, sums: pa.RecordBatch) -> None:
+        """Go on from the average of what the tasks learnt."""
+        mean, at = np.frombuffer(sums["flat"][0].as_buffer(), np.float64) / sums["read"][0].as_py(), 0
+        for held in (self.weights, self.squares):
+            for k, v in held.items():
+                held[k] = mean[at : at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Per text, what is known before the counts of words not shipped are joined."""
@@ -112,17 +130,34 @@ class LanguageModel:
         return pa.StructArray.from_arrays([*columns.values()], [*columns])
 
 
+def _sum_row(flat: np.ndarray, read: int) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([flat.tobytes()], pa.binary()), pa.array([read], pa.int64())], ["flat", "read"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, read = None, 0
+    for batch in batches:
+        for flat, own in zip(batch.column("flat"), batch.column("read").to_pylist(), strict=True):
+            values = np.frombuffer(flat.as_buffer(), np.float64)
+            total, read = values if total is None else total + values, read + own
+    if read:
+        yield _sum_row(total, read)
+
+
 def fit(docs: DataFrame, counts: DataFrame) -> LanguageModel:
-    """The model of a corpus. The driver gets SHIPPED counts and SAMPLE texts, those
-    whose ids hash lowest."""
+    """The model of a corpus. The driver gets SHIPPED counts and, each round, a few sums of
+    weights."""
     total, types = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     head = counts.orderBy(F.desc("times"), "word").limit(SHIPPED).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
     model = LanguageModel(head["word"].to_numpy().view(np.uint64), head["times"].to_numpy(), total, types)
-    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = docs.join(F.broadcast(picked), "doc_id").select("doc_id", "text").toArrow()
-    if len(sample):
-        order = np.random.default_rng(7).permutation(len(sample))
-        model.learn(sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].take(order))
+    spark = docs.sparkSession
+    for part in range(ROUNDS):
+        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == part).select("text")
+        shared = spark.sparkContext.broadcast(model)
+        learnt = texts.mapInArrow(lambda batches, shared=shared: shared.value.learn(batches), "flat binary, read long")
+        sums = next(_added(learnt.repartition(_ADDERS).mapInArrow(_added, "flat binary, read long").toArrow().to_batches()), None)
+        if sums is not None:
+            model.take(sums)
     return model
 
 

@@ -186,6 +186,14 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(spark, monkeypa
     assert len(got) == len(rows)
 
 
+def test_the_network_learns_from_every_training_text(spark, monkeypatch):
+    read, take = [], language_model.LanguageModel.take
+    monkeypatch.setattr(language_model.LanguageModel, "take", lambda self, sums: read.append(sums["read"][0].as_py()) or take(self, sums))
+    rows = spark.createDataFrame([(i, f"a b{i % 5}") for i in range(5000)], DOCS)
+    model = language_model.fit(rows, language_model.word_counts(rows))
+    assert sum(read) == model.total == 15000
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")

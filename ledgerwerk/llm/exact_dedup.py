@@ -2,8 +2,8 @@
 
 Documents arrive as digests with an identifier and a locator of their content. The
 stream keeps, for each digest, the largest identifier, its locator and the number of
-texts. The state has no expiry and lies in RocksDB, so it may outgrow memory and serves
-later runs too. Equal digests are only a hit: the whole texts of such groups are then
+texts. The state has no expiry and lies in RocksDB, so it may outgrow memory. Each call
+starts with an empty state and compares the documents of its own table. Equal digests are only a hit: the whole texts of such groups are then
 compared, and a group that holds different texts is split by text.
 
 NULL texts count as empty. Of equal texts, the row with the largest id stays (NULL is

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerwerk.llm.flat import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the field learns from, those whose ids hash lowest.
+#: Documents that the field learns from, those whose ids hash lowest: so many in which the
+#: patterns find something, and so many of all.
 SAMPLE = 3000
 #: Probability from which a label counts.
 CERTAIN = 0.95
@@ -237,9 +238,21 @@ def find_spans(text: Column, field) -> Column:
     return found(text)
 
 
+def has_pattern(text: Column) -> Column:
+    """Whether the patterns find anything in each text."""
+
+    @F.arrow_udf("boolean")
+    def searched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([bool(pattern_spans(t)) for part in slices(batch) for t in part.to_pylist()], pa.bool_())
+
+    return searched(text)
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``base`` and ``added`` spans."""
-    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    lowest = lambda rows: rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    picked = lowest(docs.where(has_pattern(F.col("text")))).union(lowest(docs)).distinct()
     sample = docs.join(F.broadcast(picked), "doc_id").select("doc_id", "text").toArrow()
     texts = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].to_pylist()
     field = docs.sparkSession.sparkContext.broadcast(fit([t or "" for t in texts]))

@@ -27,7 +27,7 @@ PATTERNS = {
 LONG_RUNS = {"hex": r"[0-9a-f]{32,}+", "access": r"AKIA[A-Z0-9]{12,}+"}
 #: Words that the models judge: no letter or digit of any script beside them.
 CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])(?=[+/_=0-9-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+(?![\p{L}\p{N}])"
-#: Documents whose words train the models.
+#: Documents whose words train the models: so many with a pattern's span, and so many of all.
 SAMPLE_DOCUMENTS = 2000
 #: Log-likelihood ratio, in nats, from which a word counts as random, and per character.
 LEAST_RATIO, LEAST_RATE = 12.0, 0.8
@@ -76,9 +76,11 @@ def _transitions(word: Column) -> Column:
 
 def fit_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
     """Log-likelihood ratios of character pairs, random over ordinary, with add-one
-    smoothing. ``sample`` documents are taken, those whose ids hash lowest; the driver
-    gets one count per model and pair."""
-    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    smoothing. Up to ``sample`` documents in which the patterns find something are taken,
+    and as many of all, those whose ids hash lowest; the driver gets one count per model
+    and pair."""
+    lowest = lambda rows: rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    picked = lowest(docs.where(F.size(pattern_spans(F.col("text"))) > 0)).union(lowest(docs))
     texts = docs.join(F.broadcast(picked.distinct()), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))
     random = texts.select(F.explode(pattern_spans(F.col("text"))["value"]).alias("word"), F.lit(1).alias("random"))
     rest = F.regexp_replace("text", "|".join(p for p, _, _ in PATTERNS.values()), " ")

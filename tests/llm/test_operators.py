@@ -144,6 +144,19 @@ def test_secret_patterns_equal_python(spark):
         assert got[i] == want + [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
 
 
+def test_models_learn_from_rare_examples(spark, monkeypatch):
+    # Made-up credentials and addresses, in 20 of 2,000 documents.
+    draw = random.Random(3)
+    hexed = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(40))
+    rows = [(i, prose(i, 20) + (f" {hexed()} ann{i}@example.org" if i % 100 == 7 else "")) for i in range(2000)]
+    docs, seen = spark.createDataFrame(rows, DOCS), []
+    assert any(secrets.fit_ratios(docs, sample=5))
+    monkeypatch.setattr(personal_data, "SAMPLE", 5)
+    monkeypatch.setattr(personal_data, "fit", lambda texts: seen.extend(texts) or personal_data.Field())
+    personal_data.personal_data(docs)
+    assert sum("@" in t for t in seen) >= 5 and len(seen) <= 10
+
+
 def test_personal_data_patterns_equal_plain_searches():
     draw = random.Random(1)
     parts = ["1", "2", "55", ".", "@", "a", "-", " ", "+", "(", "x.y", "1.2.3.4", "+1 ", "4111 1111 1111 1111", "é"]  # made-up numbers

@@ -26,7 +26,8 @@ NON_LETTERS = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 #: Every ASCII character but letters and digits.
 NON_WORDS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_EXACT = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
 
 
@@ -74,8 +75,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """The words of a slice of texts."""
+def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: bool = True) -> Words:
+    """The words of a slice of texts; unless ``fold``, hashes tell A-Z from a-z."""
     data, bounds = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separators[data]
@@ -86,10 +87,10 @@ def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     first[cut] = True
     last[cut] = True
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    return Words(np.searchsorted(starts, bounds), starts, ends, _hashes(data, starts, ends))
+    return Words(np.searchsorted(starts, bounds), starts, ends, _hashes(data, starts, ends, _LOWER if fold else _EXACT))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     at, powers, inverses = 0, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     while at < len(starts):
@@ -99,7 +100,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         if len(powers) < size:
             powers, inverses = (np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, _INVERSE))
         total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_LOWER[data[low : low + size]] * powers[:size], out=total[1:])
+        np.cumsum(values[data[low : low + size]] * powers[:size], out=total[1:])
         begin = starts[at:to] - low
         out[at:to] = (total[ends[at:to] - low] - total[begin]) * inverses[begin]
         at = to

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwerk.llm import contamination, exact_dedup, language_model, near_join, personal_data, pieces, secrets, token_counts, toxicity
+from ledgerwerk.llm import (
+    contamination, exact_dedup, language_model, mixing, near_join, personal_data, pieces, ranked_search, secrets, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,13 @@ def token_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def piece_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's pieces and of the text that they decode to."""
     return pieces.piece_digests(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of all sources takes."""
+    return mixing.mix_report(_table(spark, folder, "documents"))

@@ -87,14 +87,6 @@ UNION ALL SELECT *, 'non_positive' FROM ft_posting_f WHERE credit_amount <= 0 OR
 """
 
 # Distinct period-account combinations of January 2018.
-PERIOD_ACCOUNTS_SQL = """
-SELECT DISTINCT a.account_rk, a.char_type, a.currency_code, substr(a.account_number, 1, 5) AS ledger_account, l.chapter
-FROM md_account_d a JOIN md_ledger_account_s l
-  ON l.ledger_account = TRY_CAST(substr(a.account_number, 1, 5) AS INTEGER)
- AND l.start_date <= DATE '2018-01-31' AND (l.end_date >= DATE '2018-01-01' OR l.end_date IS NULL)
-WHERE a.data_actual_date <= DATE '2018-01-31'
-  AND (a.data_actual_end_date >= DATE '2018-01-01' OR a.data_actual_end_date IS NULL)
-"""
 
 # One row per account and day with a valid version, January to March 2018.
 ACCOUNT_DAY_SPINE_SQL = f"""

@@ -217,7 +217,7 @@ def account_number_checks(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = v.join(with_ledger, ["data_actual_date", "account_rk"], "left")
     digits = F.substring(F.col("account_number"), 6, 3)
     issues = _issues(
-        ("format", ~F.coalesce(F.col("account_number").rlike("^[0-9]{20}$"), F.lit(False))),
+        ("format", ~F.coalesce(F.col("account_number").rlike(r"^[0-9]{20}\z"), F.lit(False))),
         ("no_ledger", F.col("has_ledger").isNull()),
         ("currency_digits", F.col("currency_code").isNull() | ~F.coalesce(digits == F.col("currency_code"), F.lit(False))),
         ("side", ~F.coalesce(F.col("char_type").isin(SIDE_ASSET, SIDE_LIABILITY), F.lit(False))),

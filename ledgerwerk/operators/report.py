@@ -180,7 +180,8 @@ def form101(
     """Form 101 rows for each period in ``periods`` (calendar months).
 
     ``balances`` are balance mart rows including the day before the first period;
-    ``turnover`` are turnover mart rows.  Groups whose account side is NULL drop out.
+    ``turnover`` are turnover mart rows.  Groups whose chapter or account side is
+    NULL drop out.
     """
     combos = period_accounts_multi(accounts, ledger, periods)
     facts = account_period_facts(balances, turnover, periods)
@@ -197,7 +198,7 @@ def form101(
             F.sum(x).alias(f"{m}_total"),
         ]
     grouped = (
-        rows.where(F.col("char_type").isNotNull())
+        rows.where(F.col("char_type").isNotNull() & F.col("chapter").isNotNull())
         .groupBy("from_date", "to_date", "chapter", "ledger_account", F.col("char_type").alias("characteristic"))
         .agg(*aggs)
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import MONEY, RATE
 from ..functions.money import zero_if_null
-from ..functions.temporal import valid_during, valid_on
+from ..functions.temporal import date_range_days, valid_during, valid_on
 from .sizing import broadcast_if_small
 
 CREDIT = "credit"
@@ -81,16 +81,20 @@ def daily_side_sums(postings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     )
 
 
-def rate_versions(rates: DataFrame) -> DataFrame:
-    """Rate table renamed for joining; small and fixed-size, so broadcast when bounded."""
-    return broadcast_if_small(
-        rates.select(
-            F.col("currency_rk").alias("r_currency"),
-            F.col("data_actual_date").alias("r_start"),
-            F.col("data_actual_end_date").alias("r_end"),
-            F.col("reduced_cource").alias("rate"),
-        )
+def rate_days(rates: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Per currency and day of ``[lo, hi]``: how many rate versions are in force
+    (``rates``) and their sum (``rate``), so that turnover joins on equality alone.
+
+    A version without a rate counts as rate 1.  One row per currency and day."""
+    first = F.greatest(F.col("data_actual_date"), F.lit(lo))
+    last = F.least(F.coalesce("data_actual_end_date", F.lit(hi)), F.lit(hi))
+    days = rates.select(
+        F.col("currency_rk").alias("r_currency"), "reduced_cource", F.explode(date_range_days(first, last)).alias("r_day")
+    )
+    per_day = days.groupBy("r_currency", "r_day").agg(
+        F.count(F.lit(1)).alias("rates"), F.sum(F.coalesce("reduced_cource", F.lit(1).cast(RATE))).cast(RATE).alias("rate")
     )
+    return broadcast_if_small(per_day)
 
 
 def account_turnover(
@@ -123,19 +127,17 @@ def account_turnover(
         )
     with_version = daily.join(versions, on_version, "left")
     with_rate = with_version.join(
-        rate_versions(rates),
-        (F.col("v_currency") == F.col("r_currency"))
-        & valid_on("r_start", "r_end", F.col("on_date")),
-        "left",
+        rate_days(rates, lo, hi), (F.col("v_currency") == F.col("r_currency")) & (F.col("on_date") == F.col("r_day")), "left"
     )
     factor = F.coalesce(F.col("rate"), F.lit(1).cast(RATE))
     cr = F.col("cr").cast(MONEY)
     db = F.col("db").cast(MONEY)
-    # Each joined row is one (version, rate) pairing; products are exact decimal(38,16).
+    times = F.coalesce(F.col("rates"), F.lit(1)).cast("decimal(10,0)")
+    # Each joined row is one version with all its rates; products are exact decimal(38,16).
     summed = with_rate.groupBy("on_date", "account_rk", "null_side").agg(
-        F.sum(cr).alias("credit_amount"),
+        F.sum(cr * times).alias("credit_amount"),
         F.sum(cr * factor).alias("credit_amount_rub"),
-        F.sum(db).alias("debet_amount"),
+        F.sum(db * times).alias("debet_amount"),
         F.sum(db * factor).alias("debet_amount_rub"),
     )
     return summed.select(

@@ -20,7 +20,6 @@ CASES = [
     (q.ledger_chart_as_of, A.LEDGER_CHART_AS_OF_SQL),
     (q.duplicate_postings, A.DUPLICATE_POSTINGS_SQL),
     (q.posting_quality_issues, A.POSTING_QUALITY_ISSUES_SQL),
-    (q.period_accounts, A.PERIOD_ACCOUNTS_SQL),
     (q.account_day_spine, A.ACCOUNT_DAY_SPINE_SQL),
     (q.account_version_overlaps, A.ACCOUNT_VERSION_OVERLAPS_SQL),
     (q.postings_unknown_accounts, A.POSTINGS_UNKNOWN_ACCOUNTS_SQL),
@@ -40,9 +39,7 @@ def test_matches_reference_sql(spark, tiny, query, sql):
     assert_same_as_sql(query(spark, tiny), tiny, sql)
 
 
-ODD_CASES = [c for c in CASES if c[0] in (q.turnover_backfill, q.balance_backfill, q.form101_all_months,
-                                          q.enriched_postings, q.account_day_spine, q.seed_balances_valid,
-                                          q.daily_rate_series, q.posting_quality_issues, q.postings_unknown_accounts,
+ODD_CASES = [c for c in CASES if c[0] in (q.enriched_postings, q.account_day_spine, q.daily_rate_series, q.posting_quality_issues, q.postings_unknown_accounts,
                                           q.account_number_checks, q.account_history_changes, q.dormant_accounts)]
 
 

@@ -35,13 +35,12 @@ def test_report_diff_lists_every_differing_cell(spark, tiny):
             matched.add(key)
         for m in MEASURE_COLUMNS:
             left = None if c is None else c[m]
-            if left != r[m]:
+            if c is None or left != r[m]:
                 want[key + (m, left, r[m])] += 1
     for key, c in computed.items():
         if key not in matched:
             for m in MEASURE_COLUMNS:
-                if c[m] is not None:
-                    want[key + (m, c[m], None)] += 1
+                want[key + (m, c[m], None)] += 1
     got = collections.Counter(tuple(r) for r in q.report_vs_import_diff(spark, tiny).collect())
     assert got == want
 

@@ -169,3 +169,26 @@ def test_report_roll_forward_holds_for_a_steady_account(spark):
     )
     r = rows[0]
     assert r.balance_out_total == r.balance_in_total - r.turn_deb_total + r.turn_cre_total == Decimal("130.00000000")
+
+
+def test_ledger_entries_without_a_chapter_give_no_report_row(spark):
+    d = detail(
+        spark,
+        accounts=[(D(2018, 1, 1), None, 1, number(30101, "810", 1), A, 5, "810"), (D(2018, 1, 1), None, 2, number(30102, "810", 2), A, 5, "810")],
+        ledger=[ledger_row(30101), ledger_row(30102, chapter=None)],
+    )
+    turnover = account_turnover(d.postings, d.accounts, d.rates, D(2018, 1, 1), D(2018, 1, 31))
+    opening = seed_balances_valid(d.balances, d.accounts, d.rates, D(2017, 12, 31))
+    report = form101(d.accounts, d.ledger, opening, turnover, [(D(2018, 1, 1), D(2018, 1, 31))])
+    assert [r.ledger_account for r in report.collect()] == ["30101"]
+
+
+def test_overlapping_rates_count_a_posting_once_each(spark):
+    d = detail(
+        spark,
+        postings=[(D(2018, 1, 10), 1, 2, 10, 10)],
+        accounts=[(D(2018, 1, 10), None, 1, number(30101, "840", 1), A, 53, "840")],
+        rates=[(D(2018, 1, 1), None, 53, 60), (D(2018, 1, 5), D(2018, 1, 10), 53, "61.5"), (D(2018, 1, 10), None, 53, None), (D(2018, 1, 11), None, 53, 9)],
+    )
+    got = _turnover_rows(account_turnover(d.postings, d.accounts, d.rates, D(2018, 1, 1), D(2018, 1, 31)))
+    assert got[D(2018, 1, 10), 1][:2] == (money(30), money(1225))

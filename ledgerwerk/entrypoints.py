@@ -21,9 +21,13 @@ from .operators.report import period_accounts as _period_accounts
 from .sources.feeds import headers as _headers
 from .sources.feeds import split_lines as _split_lines
 from .sources.feeds import LOAD_ORDER
-from .functions.dates import previous_month
+from .functions.dates import month_periods, previous_month
+from .operators.history import HISTORY_COLUMNS, repaired_history
+from .operators.money_trail import money_trail
+from .operators.revaluation import ENTRY_COLUMNS, revaluation_entries
+from .plans.restatement import restate_reports
 from .operators.marts import balance_mart_days, opening_balances, turnover_mart
-from .operators.report import REPORT_COLUMNS, chart_totals
+from .operators.report import REPORT_COLUMNS, chart_totals, report_accounts
 from .operators.turnover import TURNOVER_COLUMNS
 from .plans import loads, marts, refresh
 from .plans.scratch import new_run_folder
@@ -187,9 +191,18 @@ def feeds_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return marts.all_months(store, loads.stored_detail(store)).select(*REPORT_COLUMNS)
 
 
-# -- analytics over the marts --------------------------------------------------------
+def master_data_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that the delivered files insert or overwrite in the keyed tables."""
+    store = _store(spark)
+    lines = read_table(spark, folder, FEED_LINES)
+    for feed in ("md_account_d", "ft_balance_f", "md_exchange_rate_d", "md_ledger_account_s"):
+        store.overwrite(f"ds.{feed}", read_table(spark, folder, feed))
+        loads.load_feed(store, lines, feed, record_changes=True)
+    return store.read("logs.value_changes").drop("run_id")
 
 
+# -- analytics over the marts --------------------------------------------------------
+
 
 def _turnover(spark: SparkSession, folder: str):
     detail = read_detail(spark, folder)
@@ -308,6 +321,36 @@ def form101_chart_totals(spark: SparkSession, folder: str) -> DataFrame:
     return chart_totals(form101_all_months(spark, folder), read_detail(spark, folder).ledger)
 
 
+def form101_account_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts behind every Form 101 row, with the part of each closing balance that
+    opening and turnover don't explain."""
+    store = _store(spark)
+    detail = read_detail(spark, folder)
+    marts.build_marts(store, detail)
+    rows = report_accounts(detail.accounts, detail.ledger, store.read(marts.BALANCE), store.read(marts.TURNOVER), month_periods(MART_LO, MART_HI))
+    return report_checks.account_breakdown(rows)
+
+
+def repair_account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history with one version a day and none without a change."""
+    store = _store(spark)
+    store.overwrite("ds.md_account_history", repaired_history(read_detail(spark, folder).accounts))
+    return store.read("ds.md_account_history").select(*HISTORY_COLUMNS)
+
+
+def currency_revaluation_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that bring foreign-currency accounts to each month end's rate."""
+    detail, days = _balance_days(spark, folder)
+    return revaluation_entries(days, detail.rates, [hi for _, hi in month_periods(MART_LO, MART_HI)]).select(*ENTRY_COLUMNS)
+
+
+def trace_money_trail(
+    spark: SparkSession, folder: str, start_account: int = 1000017, start_day: dt.date = dt.date(2018, 1, 1)
+) -> DataFrame:
+    """The accounts that money from ``start_account`` can have reached, how soon and how directly."""
+    return money_trail(read_detail(spark, folder).postings, start_account, start_day)
+
+
 def enriched_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Postings with both accounts' attributes and rouble amounts."""
     d = read_detail(spark, folder)
@@ -469,6 +512,15 @@ def late_postings_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*BALANCE_COLUMNS)
 
 
+def form101_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Report figures that change when the delivered postings are added to reported months."""
+    store = _store(spark)
+    store.overwrite("ds.ft_posting_f", read_table(spark, folder, "ft_posting_f"))
+    detail = read_detail(spark, folder).replace(postings=store.read("ds.ft_posting_f"))
+    marts.all_months(store, detail)
+    return restate_reports(store, detail, read_table(spark, folder, FEED_LINES), month_periods(MART_LO, MART_HI))
+
+
 def _table_digest(df: DataFrame) -> DataFrame:
     """Row count and an order-independent checksum of a table's rows."""
     h = F.xxhash64(*[F.col(c) for c in df.columns])

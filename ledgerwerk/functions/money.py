@@ -55,3 +55,8 @@ def parse_spreadsheet_amount(text: Column) -> Column:
     cleaned = F.translate(F.regexp_replace(text, r"(?U)\s", ""), ",", ".")
     ok = cleaned.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(ok, cleaned.try_cast(MONEY))
+
+
+def plain_amount(col: Column | str) -> Column:
+    """Text of an amount with exactly 8 places; a cast may write small ones with an exponent."""
+    return F.translate(F.format_number(_c(col), 8), ",", "")

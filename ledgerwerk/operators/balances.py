@@ -157,7 +157,8 @@ def balance_days(
     ``opening`` holds the balances of day ``lo - 1`` (``account_rk, balance_out,
     balance_out_rub``); ``turnover`` holds turnover mart rows.  Output columns: the
     balance mart's, plus ``char_type``, ``currency_code``, ``currency_rk`` and
-    ``versions`` of the latest-started version valid that day.
+    ``versions`` of the latest-started version valid that day, and ``run``, which is the
+    same for the days of an account over which its balance carries forward.
     """
     null_money = F.lit(None).cast(MONEY)
     null_date = F.lit(None).cast("date")
@@ -256,6 +257,7 @@ def balance_days(
         F.coalesce(F.col("dr"), zero).cast(MONEY).alias("debet_amount"),
         F.coalesce(F.col("cr"), zero).cast(MONEY).alias("credit_amount"),
         F.col("open").alias("opening"),
+        "run",
     )
 
 

@@ -170,6 +170,21 @@ def account_period_facts(
     )
 
 
+def report_accounts(
+    accounts: DataFrame,
+    ledger: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    periods: list[tuple[dt.date, dt.date]],
+) -> DataFrame:
+    """The period accounts behind the report, each with the amounts that it adds to its
+    report row (0 if none).  Those whose chapter or side is NULL belong to no row."""
+    combos = period_accounts_multi(accounts, ledger, periods).where(F.col("char_type").isNotNull() & F.col("chapter").isNotNull())
+    facts = account_period_facts(balances, turnover, periods)
+    amounts = {m: F.coalesce(F.col(m), F.lit(0)).cast(MONEY) for m in MEASURES}
+    return combos.join(facts, ["account_rk", "from_date"], "left").withColumns(amounts)
+
+
 def form101(
     accounts: DataFrame,
     ledger: DataFrame,
@@ -183,23 +198,20 @@ def form101(
     ``turnover`` are turnover mart rows.  Groups whose chapter or account side is
     NULL drop out.
     """
-    combos = period_accounts_multi(accounts, ledger, periods)
-    facts = account_period_facts(balances, turnover, periods)
-    rows = combos.join(facts, ["account_rk", "from_date"], "left")
+    rows = report_accounts(accounts, ledger, balances, turnover, periods)
     code = F.col("currency_code")
     is_rub = code.isin(*ROUBLE_CODES)
     is_val = code.isNotNull() & ~is_rub
     aggs = []
     for m in MEASURES:
-        x = F.coalesce(F.col(m), F.lit(0).cast(MONEY))
+        x = F.col(m)
         aggs += [
             F.sum(F.when(is_rub, x).otherwise(F.lit(0))).alias(f"{m}_rub"),
             F.sum(F.when(is_val, x).otherwise(F.lit(0))).alias(f"{m}_val"),
             F.sum(x).alias(f"{m}_total"),
         ]
     grouped = (
-        rows.where(F.col("char_type").isNotNull() & F.col("chapter").isNotNull())
-        .groupBy("from_date", "to_date", "chapter", "ledger_account", F.col("char_type").alias("characteristic"))
+        rows.groupBy("from_date", "to_date", "chapter", "ledger_account", F.col("char_type").alias("characteristic"))
         .agg(*aggs)
     )
     return grouped.select(

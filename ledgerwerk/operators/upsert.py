@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.money import plain_amount
+
 
 def latest_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per key: for each column, the value of the latest line carrying it, and whether
@@ -41,3 +43,26 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str], columns: list
             carried = F.coalesce(F.col(f"{c}__in"), F.lit(0)) == 1
             out.append(F.when(carried, F.col(c)).otherwise(F.col(f"{c}__old")).alias(c))
     return merged.select(*out)
+
+
+def value_changes(target: DataFrame, updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """What :func:`upsert` would change: one row per key and column whose value differs.
+
+    Output: the keys, ``change`` (``insert`` for a new key, else ``update``), ``column_name``
+    and ``old_value``, ``new_value`` as text.  Values overwritten within the delivery or
+    rewritten unchanged don't appear, so applying the same delivery again gives no rows."""
+    latest = latest_per_key(updates, keys, columns)
+    others = [c for c in columns if c not in keys]
+    old = target.select(*keys, *[F.col(c).alias(f"{c}__old") for c in others], F.lit(True).alias("__stored"))
+    types = dict(target.dtypes)
+    text = lambda c, kind: plain_amount(c) if kind.startswith("decimal") else F.col(c).cast("string")
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), text(f"{c}__old", types[c]).alias("old_value"), text(c, types[c]).alias("new_value"),
+            ((F.col(f"{c}__in") == 1) & ~F.col(c).eqNullSafe(F.col(f"{c}__old"))).alias("differs"),
+        )
+        for c in others
+    ])
+    change = F.when(F.col("__stored"), "update").otherwise("insert").alias("change")
+    rows = latest.join(old, keys, "left").select(*keys, change, F.inline(F.filter(cells, lambda c: c["differs"])))
+    return rows.drop("differs")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.upsert import upsert
+from ..operators.upsert import upsert, value_changes
 from ..sources.detail import DETAIL_TABLES, read_table
 from ..sources.feeds import FEEDS, LOAD_ORDER, FeedSpec, records, typed_records
 from .store import LedgerStore
@@ -60,19 +60,36 @@ def require_delivery(feed_lines: DataFrame, what: str) -> None:
         raise LoadError(f"{what}: no file was delivered")
 
 
-def load_feed(store: LedgerStore, feed_lines: DataFrame, feed: str) -> int:
-    """Load one feed into its detail table; returns the number of data lines read."""
+def _changes(store: LedgerStore, spec: FeedSpec, typed: DataFrame) -> DataFrame:
+    """Change log rows of what the typed lines will change in a keyed table."""
+    day, number = sorted(spec.keys, key=lambda k: k.endswith("_date"), reverse=True)
+    changes = value_changes(store.read(spec.table), typed, list(spec.keys), spec.names)
+    return changes.select(
+        F.lit(spec.feed).alias("table_name"), F.col(number).alias("key_id"), F.col(day).alias("key_day"),
+        "change", "column_name", "old_value", "new_value", F.lit(store.run_id).alias("run_id"),
+    )
+
+
+def load_feed(store: LedgerStore, feed_lines: DataFrame, feed: str, record_changes: bool = False) -> int:
+    """Load one feed into its detail table; returns the number of data lines read.
+
+    With ``record_changes``, a keyed load also logs every value that it inserts or
+    overwrites, in ``logs.value_changes``.
+    """
     spec = FEEDS[feed]
     store.log(spec.log_name, "START", 0)
     try:
         require_delivery(feed_lines.where(F.col("feed") == feed), spec.log_name)
         typed = store.stage(typed_feed(feed_lines, spec))
         lines = check_lines(typed, spec)
+        changes = store.stage(_changes(store, spec, typed)) if spec.keys and record_changes else None
         if spec.keys:
             result = store.stage(upsert(store.read(spec.table), typed, list(spec.keys), spec.names))
         else:
             result = typed.select(*spec.names)
         store.overwrite(spec.table, result)
+        if changes is not None:
+            store.append("logs.value_changes", changes)
     except Exception as err:
         store.log(spec.log_name, "ERROR", 0, details=str(err)[:1000])
         raise

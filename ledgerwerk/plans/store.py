@@ -87,6 +87,18 @@ TABLES: dict[str, tuple[str, str | None]] = {
         + ", from_date date",
         "from_date",
     ),
+    # The account history without overlaps and repeats.
+    "ds.md_account_history": (
+        "data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, "
+        "char_type string, currency_rk bigint, currency_code string",
+        None,
+    ),
+    # What keyed loads inserted or overwrote, value by value.
+    "logs.value_changes": (
+        "table_name string, key_id bigint, key_day date, change string, column_name string, "
+        "old_value string, new_value string, run_id string",
+        None,
+    ),
     "logs.etl_logs": (
         "event_timestamp timestamp, event_type string, table_name string, rows_processed bigint, "
         "details string, slice_date date, run_id string",

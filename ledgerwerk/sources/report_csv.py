@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.constants import REPORT_COPY_TABLE
+from ..functions.money import plain_amount
 from ..operators.report import REPORT_COLUMNS
 
 SORT_KEY = ("from_date", "chapter", "ledger_account", "characteristic")
@@ -28,8 +29,8 @@ def report_lines(report: DataFrame) -> DataFrame:
         col = F.col(c)
         if c in ("from_date", "to_date"):
             col = F.date_format(col, "yyyy-MM-dd")
-        elif c not in SORT_KEY:  # a plain cast may write small amounts with an exponent
-            col = F.translate(F.format_number(col, 8), ",", "")
+        elif c not in SORT_KEY:
+            col = plain_amount(col)
         return F.coalesce(col.cast("string"), F.lit(""))
 
     body = report.select(

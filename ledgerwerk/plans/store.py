@@ -87,6 +87,11 @@ TABLES: dict[str, tuple[str, str | None]] = {
         + ", from_date date",
         "from_date",
     ),
+    # Delivered lines that a load set aside, as they came.
+    "ds.rejected_lines": (
+        "feed string, file_name string, line_no bigint, line binary, bad_columns string, run_id string",
+        None,
+    ),
     # The account history without overlaps and repeats.
     "ds.md_account_history": (
         "data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, "

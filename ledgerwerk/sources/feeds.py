@@ -144,9 +144,10 @@ def _typed(raw: Column, kind: str) -> Column:
     return raw
 
 
-def typed_records(recs: DataFrame, spec: FeedSpec) -> DataFrame:
+def typed_records(recs: DataFrame, spec: FeedSpec, *kept: str) -> DataFrame:
     """Typed columns of each record line, plus per column ``<c>__in`` (header has it)
-    and ``<c>__bad`` (a non-NULL value that does not type, dates excepted)."""
+    and ``<c>__bad`` (a non-NULL value that does not type, dates excepted), and the
+    ``kept`` columns of the records."""
     cols = []
     for name, kind in spec.columns:
         raw = field(name)
@@ -156,7 +157,7 @@ def typed_records(recs: DataFrame, spec: FeedSpec) -> DataFrame:
             has_column(name).alias(f"{name}__in"),
             (raw.isNotNull() & value.isNull() & F.lit(kind not in (DATE, TEXT))).alias(f"{name}__bad"),
         ]
-    return recs.select("feed", "file_name", "line_no", *cols)
+    return recs.select("feed", "file_name", "line_no", *kept, *cols)
 
 
 FEEDS: dict[str, FeedSpec] = {

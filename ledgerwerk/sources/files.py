@@ -3,10 +3,11 @@
 The result has the shape the feed parser takes: ``feed, file_name, line_no, line``
 (``line`` holds the original bytes, so windows-1251 files decode correctly later).
 
-Files are read as splittable text: a large file is spread over many tasks.  Line
-numbers are made dense per file without gathering a file into one task: each split
-numbers its own lines, and the line counts of earlier splits of the same file (one
-small row per split) are added.
+Files are read as splittable text: a large file is spread over many tasks.  Lines are
+numbered without gathering a file into one task or moving its lines: a task reads the lines
+of a split one after the other, so a line's number follows from its position within the
+split and from the line counts of the file's earlier splits, one small row per split.  Blank
+lines are lines like any other.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
+from ..plans.scratch import checkpoint_root
+
 
 def feed_of(file_name: F.Column) -> F.Column:
     """The feed a delivered file belongs to, from its name: the longest known feed name
@@ -26,51 +30,38 @@ def feed_of(file_name: F.Column) -> F.Column:
     return out
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
-    """Lines of the ``;``-separated files under ``path``.
-
-    With ``feed`` given, every file belongs to it; otherwise each file's feed comes from
-    its name (see :func:`feed_of`).  Bytes pass through unchanged: the text is read as
-    ISO-8859-1 (one character per byte) and encoded back.  ``file_name`` is the file's
-    base name.  Empty lines carry no values and are skipped.
-    """
-    raw = (
-        spark.read.option("sep", "\u0000")
-        .option("header", "false")
-        .option("encoding", "ISO-8859-1")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "false")
-        .schema("value string")
-        .csv(path)
-        .select(
-            F.coalesce(F.col("value"), F.lit("")).alias("value"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
-    )
-    in_split = raw.select(
-        "*", F.row_number().over(Window.partitionBy("file_path", "block").orderBy("pos")).alias("n")
+def raw_lines(text: DataFrame) -> DataFrame:
+    """Lines of a text source (batch or stream) with the file and split they come from.
+    Lines end with a line feed alone, so their bytes pass through unchanged."""
+    return text.select(
+        F.col("value").cast("binary").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
     )
-    split_sizes = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("size"))
-    offsets = split_sizes.select(
-        "file_path",
-        "block",
-        F.coalesce(
-            F.sum("size").over(
-                Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("offset"),
-    )
-    numbered = in_split.join(F.broadcast(offsets), ["file_path", "block"])
+
+
+def numbered_lines(raw: DataFrame, feed: str | None = None) -> DataFrame:
+    """``feed, file_name, line_no, line`` of whole files read by :func:`raw_lines`.
+
+    Positions are staged with the lines, so numbers stay the same when a task is repeated."""
+    checkpoint_root(raw.sparkSession)
+    placed = raw.select("*", F.monotonically_increasing_id().alias("pos")).checkpoint()
+    splits = placed.groupBy("file_path", "split").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
     file_name = F.regexp_extract("file_path", r"([^/]+)$", 1)
-    return numbered.select(
+    return placed.join(broadcast_if_small(offsets), ["file_path", "split"]).select(
         (F.lit(feed) if feed is not None else feed_of(file_name)).alias("feed"),
         file_name.alias("file_name"),
-        (F.col("offset") + F.col("n")).cast("bigint").alias("line_no"),
-        F.encode(F.col("value"), "ISO-8859-1").alias("line"),
+        (F.col("pos") + F.col("offset") + 1).alias("line_no"),
+        "line",
     )
+
+
+def read_feed_files(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
+    """Lines of the ``;``-separated files under ``path``.
+
+    With ``feed`` given, every file belongs to it; otherwise each file's feed comes from
+    its name (see :func:`feed_of`).  ``file_name`` is the file's base name.
+    """
+    return numbered_lines(raw_lines(spark.read.option("lineSep", "\n").text(path)), feed)

@@ -25,6 +25,7 @@ from .functions.dates import month_periods, previous_month
 from .operators.history import HISTORY_COLUMNS, repaired_history
 from .operators.money_trail import money_trail
 from .operators.revaluation import ENTRY_COLUMNS, revaluation_entries
+from .plans.published import publish_marts
 from .plans.restatement import restate_reports
 from .operators.marts import balance_mart_days, opening_balances, turnover_mart
 from .operators.report import REPORT_COLUMNS, chart_totals, report_accounts
@@ -521,6 +522,19 @@ def form101_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restate_reports(store, detail, read_table(spark, folder, FEED_LINES), month_periods(MART_LO, MART_HI))
 
 
+def stale_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart and report slices that a delivery of all feeds leaves out of date; they are
+    rebuilt and published together."""
+    store = _store(spark)
+    loads.init_detail(store, folder)
+    publish_marts(store, read_detail(spark, folder))
+    lines = read_table(spark, folder, FEED_LINES)
+    loads.append_postings(store, lines)
+    for feed in ("md_account_d", "ft_balance_f", "md_exchange_rate_d", "md_ledger_account_s"):
+        loads.load_feed(store, lines, feed)
+    return publish_marts(store, loads.stored_detail(store))
+
+
 def _table_digest(df: DataFrame) -> DataFrame:
     """Row count and an order-independent checksum of a table's rows."""
     h = F.xxhash64(*[F.col(c) for c in df.columns])

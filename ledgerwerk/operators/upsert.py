@@ -66,3 +66,21 @@ def value_changes(target: DataFrame, updates: DataFrame, keys: list[str], column
     change = F.when(F.col("__stored"), "update").otherwise("insert").alias("change")
     rows = latest.join(old, keys, "left").select(*keys, change, F.inline(F.filter(cells, lambda c: c["differs"])))
     return rows.drop("differs")
+
+
+def latest_state(table: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """A table's values as older than any delivered line: each column with its place
+    (``<c>__at``), for :func:`merge_latest`."""
+    oldest = F.struct(F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"))
+    return table.select(*keys, *[x for c in columns if c not in keys for x in (F.col(c), oldest.alias(f"{c}__at"))])
+
+
+def merge_latest(state: DataFrame, updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per key and column, the value of the latest place in ``state`` or typed ``updates``.
+
+    Merging the same lines again, or in another order, gives the same result."""
+    others = [c for c in columns if c not in keys]
+    place = F.struct("file_name", "line_no")
+    new = updates.select(*keys, *[x for c in others for x in (F.col(c), F.when(F.col(f"{c}__in"), place).alias(f"{c}__at"))])
+    latest = [x for c in others for x in (F.max_by(c, f"{c}__at").alias(c), F.max(f"{c}__at").alias(f"{c}__at"))]
+    return state.unionByName(new).groupBy(*keys).agg(*latest)

@@ -36,11 +36,11 @@ TABLES: dict[str, tuple[str, str | None]] = {
         f"debet_amount {MONEY}, oper_date date",
         "oper_date",
     ),
-    # Postings that streams received, by delivered file.
+    # Postings that streams received, by day and delivered file.
     "ds.ft_posting_received": (
         f"credit_account_rk bigint, debet_account_rk bigint, credit_amount {MONEY}, "
         f"debet_amount {MONEY}, oper_date date, file_name string",
-        "file_name",
+        "oper_date, file_name",
     ),
     "ds.md_account_d": (
         "data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, "
@@ -208,7 +208,7 @@ class LedgerStore:
         """Replace the slices that ``df`` has rows for; writing the same rows again
         changes nothing."""
         self.ensure(table)
-        rows = self._aligned(table, df).hint("rebalance", TABLES[table][1])
+        rows = self._aligned(table, df).hint("rebalance", *TABLES[table][1].split(", "))
         with overwrite_mode(df.sparkSession, "dynamic"):
             rows.write.insertInto(self.name(table), overwrite=True)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwerk.llm.flat import NON_WORDS, gather, shingles, slices, words
+from ledgerwerk.plans.scratch import new_run_folder
 
 PART, PASSAGE = 32, 64
 #: Share of a part's own score from which a passage is a hit.
@@ -42,65 +43,78 @@ def _parts(count: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
 
+def _cut(texts: pa.Array) -> tuple[list[np.ndarray], list[tuple[int, np.ndarray]]]:
+    """The word hashes of each item, and of each part with its item."""
+    found = words(texts, NON_WORDS)
+    runs = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
+    return runs, [(i, x[a:b]) for i, x in enumerate(runs) if len(x) for a, b in _parts(len(x))]
+
+
 class ItemIndex:
-    """Postings of item parts, by block and term, with each block's highest weights."""
+    """Postings of item parts, sorted by term and part, and the highest weight of each
+    leading term in each block of parts. Term rarities are those of the whole benchmark."""
 
     def __init__(self, texts: list[str | None]):
-        found = words(next(slices(pa.array(texts or [None], pa.string()), 1 << 62)), NON_WORDS)
-        runs = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
-        self.sizes = [len(x) for x in runs]
-        parts = [(i, x[a:b]) for i, x in enumerate(runs) if len(x) for a, b in _parts(len(x))]
+        runs, parts = _cut(next(slices(pa.array(texts or [None], pa.string()), 1 << 62)))
+        self.sizes, self.overlap = [len(x) for x in runs], [self._halves(x) for x in runs]
         self.item = np.array([i for i, _ in parts], np.int64)
-        self.terms = np.unique(found.hashes)
-        self.overlap = [self._halves(x) for x in runs]
-        part = np.repeat(np.arange(len(parts)), [len(x) for _, x in parts])
-        term = np.searchsorted(self.terms, np.concatenate([x for _, x in parts] or [self.terms]))
-        key, times = np.unique(part * max(len(self.terms), 1) + term, return_counts=True)
-        part, term = key // max(len(self.terms), 1), key % max(len(self.terms), 1)
-        length = np.bincount(part, times, len(parts))
-        frequency = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log(1 + (len(parts) - frequency + 0.5) / (frequency + 0.5))
-        weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[part] / max(length.mean() if len(parts) else 1, 1)))
-        weight /= np.bincount(part, weight, len(parts))[part]
+        flat = np.concatenate([x for _, x in parts] or [np.zeros(0, np.uint64)])
+        self.terms, term = np.unique(flat, return_inverse=True)
+        self.parts = max(len(parts), 1)
+        self.keys, self.times = np.unique(term * self.parts + np.repeat(np.arange(len(parts)), [len(x) for _, x in parts]), return_counts=True)
+
+    def weigh(self, frequency: np.ndarray, parts: int, size: float) -> "ItemIndex":
+        """Set the weights, from the parts that hold each term, all parts and their mean size."""
+        term, part = self.keys // self.parts, self.keys % self.parts
+        length = np.bincount(part, self.times, self.parts)
+        rarity = np.log(1 + (parts - frequency + 0.5) / (frequency + 0.5))
+        weight = rarity[term] * self.times * (K1 + 1) / (self.times + K1 * (1 - B + B * length[part] / size))
+        self.weights = weight / np.bincount(part, weight, self.parts)[part]
         # Leading terms: the heaviest of each part, up to half of its score.
-        order = np.lexsort((-weight, part))
-        part, term, weight = part[order], term[order], weight[order]
+        order = np.lexsort((-self.weights, part))
+        own, weight = part[order], self.weights[order]
         before = np.cumsum(weight) - weight
-        lead = before - before[np.searchsorted(part, part)] < 0.5
-        rest = 1 - np.bincount(part, weight * lead, len(parts))
-        self.leads = np.zeros(len(self.terms), bool)
-        self.leads[term[lead]] = True
-        self.blocks = []
-        for low in range(0, len(parts), BLOCK):
-            own = np.flatnonzero((part >= low) & (part < low + BLOCK))
-            own = own[np.argsort(term[own], kind="stable")]
-            offsets = np.concatenate(([0], np.cumsum(np.bincount(term[own], minlength=len(self.terms)))))
-            best = np.zeros(len(self.terms))
-            np.maximum.at(best, term[own], weight[own] * lead[own])
-            self.blocks.append((offsets, part[own] - low, weight[own], best, rest[low : low + BLOCK].max()))
+        lead = np.zeros(len(order), bool)
+        lead[order] = before - before[np.searchsorted(own, own)] < 0.5
+        rest = 1 - np.bincount(part, self.weights * lead, self.parts)
+        self.blocks = -(-self.parts // BLOCK)
+        self.rest = np.maximum.reduceat(rest, np.arange(0, self.parts, BLOCK))
+        cells, place = np.unique(term[lead] * self.blocks + part[lead] // BLOCK, return_inverse=True)
+        self.best = np.zeros(len(cells))
+        np.maximum.at(self.best, place, self.weights[lead])
+        self.block = cells % self.blocks
+        self.leads = np.searchsorted(cells // self.blocks, np.arange(len(self.terms) + 1))
+        return self
 
     @staticmethod
     def _halves(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cut = max(len(run) - max(len(run) // 4, 3), 0)
         return tuple(_runs(x) if len(x) else _runs(run) for x in (run[:cut], run[cut:]))
 
-    def search(self, term: np.ndarray, passage: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, term: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (passage, part) with a score from the threshold on, for queries given as
-        pairs of term and passage."""
-        leading = np.flatnonzero(self.leads[term])
-        bounds = [np.bincount(passage[leading], best[term[leading]], passages) + rest >= THRESHOLD for *_, best, rest in self.blocks]
-        stay = np.logical_or.reduce(bounds)[passage]
-        passage, term = passage[stay], term[stay]
-        hits = []
-        for low, (bound, (offsets, parts, weights, *_)) in enumerate(zip(bounds, self.blocks, strict=True)):
-            stay = bound[passage]
-            key = np.unique(passage[stay] * len(self.terms) + term[stay])
-            own, place = np.unique(key // len(self.terms), return_inverse=True)
-            at, ends = gather(offsets, key % len(self.terms))
-            cell = np.repeat(place, np.diff(ends)) * BLOCK + parts[at]
-            cell = np.flatnonzero(np.bincount(cell, weights[at]) >= THRESHOLD)
-            hits.append((own[cell // BLOCK], cell % BLOCK + low * BLOCK))
-        return tuple(np.concatenate(x) for x in zip(*hits, strict=True))
+        pairs of term and passage. Only blocks that share a leading term with a passage are
+        visited, and only where their bound reaches the threshold are postings read."""
+        at, ends = gather(self.leads, term)
+        cell = np.repeat(passage, np.diff(ends)) * self.blocks + self.block[at]
+        cells, place = np.unique(cell, return_inverse=True)
+        cells = cells[np.bincount(place, self.best[at], len(cells)) + self.rest[cells % self.blocks] >= THRESHOLD - 1e-9]
+        own, block = cells // self.blocks, cells % self.blocks
+        # The distinct terms of the passages that are left, for each of their blocks.
+        asked = np.unique(own)
+        stay = np.isin(passage, asked)
+        pairs = np.unique(passage[stay] * len(self.terms) + term[stay])
+        offsets = np.searchsorted(pairs // max(len(self.terms), 1), np.append(asked, asked[-1:] + 1))
+        at, ends = gather(offsets, np.searchsorted(asked, own))
+        count = np.diff(ends)
+        first = pairs[at] % max(len(self.terms), 1) * self.parts + np.repeat(block, count) * BLOCK
+        low = np.searchsorted(self.keys, first)
+        high = np.searchsorted(self.keys, first + np.minimum(BLOCK, self.parts - np.repeat(block, count) * BLOCK))
+        at = np.arange(int((high - low).sum())) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
+        slot = np.repeat(np.repeat(own, count), high - low) * self.parts + self.keys[at] % self.parts
+        slots, place = np.unique(slot, return_inverse=True)
+        slots = slots[np.bincount(place, self.weights[at], len(slots)) >= THRESHOLD]
+        return slots // self.parts, slots % self.parts
 
     def contained(self, item: int, near: np.ndarray) -> tuple[float, float]:
         """Shares of an item's question and answer that a run of words holds."""
@@ -121,7 +135,7 @@ class ItemIndex:
         text = found.text_of()[known]
         half = first[text] + (known - found.offsets[text]) // PART
         before = half > first[text]
-        passage, part = self.search(np.concatenate((at[known], at[known][before])), np.concatenate((half, half[before] - 1)), int(first[-1]))
+        passage, part = self.search(np.concatenate((at[known], at[known][before])), np.concatenate((half, half[before] - 1)))
         text = np.searchsorted(first, passage, "right") - 1
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for t, p, i in zip(text.tolist(), passage.tolist(), self.item[part].tolist(), strict=True):
@@ -155,13 +169,40 @@ def found_items(text: Column, index) -> Column:
     return find(text)
 
 
+def _term_counts(benchmark: DataFrame) -> DataFrame:
+    """Per term, the parts of items that hold it and its occurrences. Every part also counts
+    once for the NULL term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(0)):
+                parts = [x for _, x in _cut(texts)[1]]
+                held = np.concatenate([np.unique(x) for x in parts] or [np.zeros(0, np.uint64)])
+                term, times = np.unique(held, return_counts=True)
+                yield pa.record_batch([pa.array(term.view(np.int64)), pa.array(times), pa.array([0] * len(term), pa.int64())], ["term", "parts", "size"])
+                yield pa.record_batch([pa.array([None], pa.int64()), pa.array([len(parts)]), pa.array([sum(map(len, parts))])], ["term", "parts", "size"])
+
+    return benchmark.select("text").mapInArrow(count, "term long, parts long, size long").groupBy("term").agg(F.sum("parts").alias("parts"), F.sum("size").alias("size"))
+
+
 def indexes(benchmark: DataFrame) -> Iterator[tuple[list[int | None], ItemIndex]]:
-    """Item ids and index of each share of the items; shares hold about INDEX_WORDS."""
+    """Item ids and index of each share of the items; shares hold about INDEX_WORDS. All
+    weigh terms by the whole benchmark, so what is found doesn't depend on the shares."""
+    spark = benchmark.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = math.ceil(size / 4 / INDEX_WORDS) or 1
+    folder = f"{new_run_folder(spark, 'contamination')}/terms"
+    _term_counts(benchmark).write.parquet(folder)
+    counts = spark.read.schema("term long, parts long, size long").parquet(folder)
+    total = counts.where(F.col("term").isNull()).first() or (None, 0, 0)
     for share in range(shares):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).select("item_id", "text").collect()
-        yield [r["item_id"] for r in rows], ItemIndex([r["text"] for r in rows])
+        index = ItemIndex([r["text"] for r in rows])
+        own = spark.createDataFrame(pa.table({"term": index.terms.view(np.int64)}))
+        held = counts.join(own, "term").toArrow()
+        frequency = np.zeros(len(index.terms))
+        frequency[np.searchsorted(index.terms, held["term"].to_numpy().view(np.uint64))] = held["parts"].to_numpy()
+        yield [r["item_id"] for r in rows], index.weigh(frequency, total[1], max(total[2] / max(total[1], 1), 1))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,35 +1,37 @@
 """A gated recurrent network over word ids, in numpy.
 
 The output softmax has two factors: the class of the next word, then the word within its
-class. Ids run from the most frequent word; classes are runs of CLASS ids. The last id
-stands for all rarer words and is a class of its own. Biases start at the logarithms of
+class. Ids run from the most frequent word; classes are runs of ids, about as many as each
+holds. The last id stands for all rarer words and is a class of its own. Biases start at the logarithms of
 the words' shares, so an untrained network is a unigram model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-UNITS, CLASS = 16, 32
+UNITS = 16
 #: Texts read side by side, and steps of a window. Errors flow back through one window;
 #: states are carried on into the next.
-LANES, WINDOW = 256, 32
+LANES, WINDOW = 512, 32
 
 
 def new_weights(counts: np.ndarray) -> dict[str, np.ndarray]:
     """Weights for words of the given counts; the last count is that of all rarer words."""
     size, random = len(counts) - 1, np.random.default_rng(7)
+    held = math.isqrt(size - 1) + 1
     share = (counts + 1.0) / (counts.sum() + len(counts))
-    classes = np.append(np.add.reduceat(share[:-1], np.arange(0, size, CLASS)), share[-1])
+    classes = np.append(np.add.reduceat(share[:-1], np.arange(0, size, held)), share[-1])
     draw = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-    inner = np.full(-(-size // CLASS) * CLASS, -30.0, np.float32)
-    inner[:size] = np.log(share[:-1] / classes[np.arange(size) // CLASS])
+    inner = np.full(-(-size // held) * held, -30.0, np.float32)
+    inner[:size] = np.log(share[:-1] / classes[np.arange(size) // held])
     return {
         "input": draw(size + 1, 3 * UNITS), "state": draw(UNITS, 3 * UNITS),
         "class": np.zeros((UNITS, len(classes)), np.float32), "class_bias": np.log(classes).astype(np.float32),
-        "word": np.zeros((len(classes) - 1, UNITS, CLASS), np.float32), "word_bias": inner.reshape(-1, CLASS),
+        "word": np.zeros((len(classes) - 1, UNITS, held), np.float32), "word_bias": inner.reshape(-1, held),
     }
 
 
@@ -96,7 +98,8 @@ class Network:
         return states, kept, state
 
     def _predict(self, states: np.ndarray, target: np.ndarray, learn: bool):
-        kind = target // CLASS
+        held = self.w["word"].shape[2]
+        kind = target // held
         kind[target == len(self.w["input"]) - 1] = len(self.w["class_bias"]) - 1
         score = states @ self.w["class"] + self.w["class_bias"]
         score -= score.max(axis=1, keepdims=True)
@@ -116,7 +119,7 @@ class Network:
             if low == high:
                 continue
             own = order[low:high]
-            near, word = states[own], target[own] - k * CLASS
+            near, word = states[own], target[own] - k * held
             score = near @ self.w["word"][k] + self.w["word_bias"][k]
             score -= score.max(axis=1, keepdims=True)
             share = np.exp(score)

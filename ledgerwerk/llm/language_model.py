@@ -1,14 +1,15 @@
 """Log-likelihood of whole documents under a gated recurrent network.
 
 Word counts come from all training documents. The most frequent words are the network's
-vocabulary; all others share one class, within which the count decides. The weights learn
+vocabulary, which grows with the corpus; all others share one class, within which the count decides. The weights learn
 from all training texts, by truncated backpropagation: in each round, tasks learn from
-their share of the texts, and their weights are averaged by the tokens they have read.
+their share of the texts, and their weights are averaged by the tokens they have read,
+added up in a tree.
 Scores cover every word and the end of every text, and the state is carried through it.
 
 Beside the score stands the base: the same text under add-one smoothed counts alone. In
-both, all words never seen in training share one place. Counts of frequent words are
-shipped to the tasks; those of the others are joined.
+both, all words never seen in training share one place. Counts of frequent words and of
+the end are shipped to the tasks; those of the others are joined.
 
 Words are runs without white space, A-Z in lower case. NULL texts count as empty and have
 one token, their end. A NULL id belongs to training. Rows are scored on their own, so
@@ -18,6 +19,7 @@ unseen word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +31,13 @@ from ledgerwerk.llm.flat import slices, words
 from ledgerwerk.llm.gated_network import Network, new_weights
 from ledgerwerk.plans.scratch import new_run_folder
 
-#: Words of the network, and words whose counts are shipped.
-VOCABULARY, SHIPPED = 1024, 200_000
+#: Fewest and most words of the network; between them, their number grows with the square
+#: root of the corpus. Words whose counts are shipped.
+FEWEST, MOST, SHIPPED = 1024, 16_384, 200_000
 #: Rounds between which weights are averaged; each text is learnt from in one of them.
 RATE, ROUNDS = 0.03, 4
-#: Tasks that add up the weights of a round for the driver.
-_ADDERS = 8
+#: Sums of weights that one task, or at last the driver, adds up.
+_ADDED = 16
 #: The token after the last word of a text.
 END = np.uint64(0)
 
@@ -74,10 +77,9 @@ class LanguageModel:
         order = np.concatenate((front, np.flatnonzero(word != END)))  # the END comes first
         word, times = (word[order], times[order]) if len(front) else (np.append(END, word), np.append(0, times))
         sort = np.argsort(word)
-        self.words, self.times, self.ids = word[sort], times[sort], np.minimum(sort, VOCABULARY)
-        own = times[:VOCABULARY]
-        self.other = min(len(own), VOCABULARY)
-        self.ids = np.minimum(self.ids, self.other)
+        own = times[: min(max(FEWEST, math.isqrt(total) // 4), MOST)]
+        self.other = len(own)
+        self.words, self.times, self.ids = word[sort], times[sort], np.minimum(sort, self.other)
         self.total, self.types = total, types
         self.rare, self.rare_types = total - int(own.sum()), types - int((own > 0).sum())
         self.weights = new_weights(np.append(own, self.rare))
@@ -148,14 +150,18 @@ def fit(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     """The model of a corpus. The driver gets SHIPPED counts and, each round, a few sums of
     weights."""
     total, types = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("times"), "word").limit(SHIPPED).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
+    head = counts.orderBy(F.col("word") != int(END), F.desc("times"), "word").limit(SHIPPED).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
     model = LanguageModel(head["word"].to_numpy().view(np.uint64), head["times"].to_numpy(), total, types)
     spark = docs.sparkSession
     for part in range(ROUNDS):
         texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == part).select("text")
         shared = spark.sparkContext.broadcast(model)
         learnt = texts.mapInArrow(lambda batches, shared=shared: shared.value.learn(batches), "flat binary, read long")
-        sums = next(_added(learnt.repartition(_ADDERS).mapInArrow(_added, "flat binary, read long").toArrow().to_batches()), None)
+        tasks = texts.rdd.getNumPartitions()
+        while tasks > _ADDED:
+            tasks = math.ceil(tasks / _ADDED)
+            learnt = learnt.repartition(tasks).mapInArrow(_added, "flat binary, read long")
+        sums = next(_added(learnt.toArrow().to_batches()), None)
         if sums is not None:
             model.take(sums)
     return model

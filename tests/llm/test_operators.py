@@ -181,7 +181,7 @@ def test_toxic_words_are_learnt_in_unseen_forms(spark):
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in tested) >= 0.95 * len(tested)
 
 
-def test_base_scores_equal_plain_counts_and_the_model_beats_them(spark, monkeypatch):
+def test_base_scores_equal_plain_counts(spark, monkeypatch):
     import math
     import zlib
     from collections import Counter

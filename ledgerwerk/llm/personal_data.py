@@ -1,8 +1,9 @@
 """Personal data in texts: stated patterns, and a skip-chain conditional random field.
 
 The field labels words that hold a digit or an @. Neighbours share potentials, and so do
-repeats of a word, however far apart: words with the same letters and digits are linked,
-each to the next. Messages pass along all links, so a document's repeats get one label.
+repeats of a word, however far apart: words with the same letters and digits are all linked
+to one node that stands for them. Messages pass along all links, so what one repeat's
+surroundings tell reaches all others in two steps, and a document's repeats get one label.
 The weights are learnt from what the patterns find in a sample of documents and from the
 same data written loosely (no plus sign, [at] for @), so the field also finds forms that
 the patterns miss. Its spans are added where no pattern's span lies.
@@ -86,25 +87,27 @@ def _features(word: str) -> list[bool]:
 
 
 class Graph:
-    """The words of some texts that the field labels, with both kinds of links."""
+    """The words of some texts that the field labels, with both kinds of links. Behind the
+    words come the nodes that stand for a text's repeats of a word; they look like nothing."""
 
     def __init__(self, texts: list[str]):
-        spans, features, chain, skips = [], [], [], []
+        spans, features, chain, repeats = [], [], [], []
         for number, text in enumerate(texts):
-            seen: dict[str, int] = {}
+            seen: dict[str, list[int]] = {}
             for m in _WORD.finditer(text):
                 node = len(spans)
                 if node and spans[-1][0] == number and text[spans[-1][2] : m.start()].isspace():
                     chain.append((node - 1, node))
                 key = _SIGNS.sub("", m[0]).lower()
                 if len(key) >= 4:
-                    if key in seen:
-                        skips.append((seen[key], node))
-                    seen[key] = node
+                    seen.setdefault(key, []).append(node)
                 spans.append((number, *m.span()))
                 features.append(_features(m[0]))
+            repeats += [nodes for nodes in seen.values() if len(nodes) > 1]
         self.spans = spans
-        self.features = np.array(features, float).reshape(len(spans), len(_features("0")))
+        skips = [(node, len(spans) + k) for k, nodes in enumerate(repeats) for node in nodes]
+        self.features = np.zeros((len(spans) + len(repeats), len(_features("0"))))
+        self.features[: len(spans)] = np.array(features, float).reshape(len(spans), -1)
         self.links = [np.array(x, int).reshape(-1, 2) for x in (chain, skips)]
 
 
@@ -130,7 +133,10 @@ class Field:
         return _shares(total), _shares(joint.reshape(len(ends), 25)).reshape(-1, 5, 5)
 
     def learn(self, graph: Graph, labels: np.ndarray) -> None:
-        """Raise the labels' likelihood: observed less expected counts, by Adagrad."""
+        """Raise the labels' likelihood: observed less expected counts, by Adagrad. What
+        stands for repeats has the label that any of them has."""
+        labels = np.concatenate((labels, np.zeros(len(graph.features) - len(labels), int)))
+        np.maximum.at(labels, graph.links[1][:, 1], labels[graph.links[1][:, 0]])
         told = np.eye(5)[labels]
         ends = np.concatenate(graph.links)
         seen = told[ends[:, 0]][:, :, None] * told[ends[:, 1]][:, None, :]
@@ -150,7 +156,7 @@ class Field:
         out: list[list[Span]] = [[] for _ in texts]
         if not graph.spans or not self.unary.any():
             return out
-        belief, _ = self.beliefs(graph)
+        belief = self.beliefs(graph)[0][: len(graph.spans)]
         label = np.where(belief.max(axis=1) >= CERTAIN, belief.argmax(axis=1), 0)
         linked = set(graph.links[0][:, 1].tolist())
         runs: list[list[int]] = []

@@ -1,8 +1,9 @@
 """Toxicity by two class-conditional Kneser-Ney models of how words are written.
 
 One model learns from toxic documents, one from ordinary ones. Each predicts the bytes of
-a word from up to four before them. Counts are discounted and back off to shorter runs;
-the shortest runs share continuation counts of both classes, so an expression that is
+a word from up to four before them. Counts are discounted and back off to shorter runs,
+which count by the number of different bytes before them; the shortest runs share these
+continuation counts of both classes, so an expression that is
 rare, or common in one language only, isn't taken for a sign of a class, while unseen
 forms of a known word still are. The difference of the log-likelihoods, divided by the
 number of words, becomes a probability by a logistic curve fitted on documents that the
@@ -27,8 +28,10 @@ from ledgerwerk.llm.flat import NON_LETTERS, slices, text_bytes, words
 
 #: Labelled documents of each class that the models learn from, at most.
 SAMPLE = 3000
-#: Taken off each class's count of a run, so what was met only once doesn't tell.
-DISCOUNT = 1.0
+#: The share of toxic documents for which a score of 0.5 is an even chance.
+TOXIC = 0.2
+#: Taken off each class's count of a run and left to shorter ones.
+DISCOUNT = 0.5
 #: Bytes of the longest runs that are counted, and of those that both classes share.
 LONGEST, SHARED = 5, 2
 
@@ -102,8 +105,10 @@ class ToxicityModel:
             contexts, context = np.unique(run >> _BYTE, return_inverse=True)
             under = np.searchsorted(lower, run & np.uint64((1 << 8 * (length - 1)) - 1))
             own, rests = [], []
-            for count, rate in zip(times, rates, strict=True):
+            met = self._kinds(spelling, length, run, times)
+            for count, kinds, rate in zip(times, met, rates, strict=True):
                 count = np.bincount(place, count[spelling.owner[at]], len(run))
+                count = count if kinds is None else np.where(run >> np.uint64(8 * (length - 1)) == 32, count, kinds)
                 begun = np.maximum(np.bincount(context, count), 1)
                 kept = np.maximum(count - DISCOUNT, 0) / begun[context]
                 rest = np.maximum(1 - np.bincount(context, kept), 1e-6)
@@ -114,6 +119,17 @@ class ToxicityModel:
             self.tables.append((run, told, contexts[backed != 0], backed[backed != 0]))
             lower, rates = run, own
 
+    @staticmethod
+    def _kinds(spelling: Spelling, length: int, run: np.ndarray, times: list[np.ndarray]) -> list[np.ndarray | None]:
+        """For each class, how many different bytes come before each run: what runs shorter
+        than the longest count by, unless they begin a word and nothing comes before them."""
+        if length == LONGEST:
+            return [None] * len(times)
+        at, longer = spelling.runs(length + 1)
+        longer, place = np.unique(longer, return_inverse=True)
+        under = np.searchsorted(run, longer & np.uint64((1 << 8 * length) - 1))
+        return [np.bincount(under, np.bincount(place, count[spelling.owner[at]], len(longer)) > 0, len(run)) for count in times]
+
     def ratios(self, texts: pa.Array) -> np.ndarray:
         """Toxic over ordinary log-likelihood of each text of a slice, per word."""
         spelling = Spelling(texts)
@@ -128,12 +144,14 @@ class ToxicityModel:
         return np.bincount(spelling.text, by_word[spelling.word], len(texts)) / np.maximum(spelling.counts, 1)
 
     def _fit_curve(self, ratio: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression on one input, by Newton's steps with a slight ridge."""
+        """Logistic regression on one input, by Newton's steps with a slight ridge. Classes
+        weigh as if TOXIC of all documents were toxic, whatever the sample holds."""
         scale = max(ratio.std(), 1e-9)
+        weight = np.where(toxic, TOXIC / toxic.mean(), (1 - TOXIC) / (1 - toxic.mean()))
         x, at = np.stack((ratio / scale, np.ones(len(ratio)))), np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
-            at += np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-2 * np.eye(2), x @ (toxic - p) - 1e-2 * at)
+            at += np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + 1e-2 * np.eye(2), x @ (weight * (toxic - p)) - 1e-2 * at)
         self.slope, self.shift = at[0] / scale, at[1]
 
     def scores(self, texts: pa.Array) -> np.ndarray:

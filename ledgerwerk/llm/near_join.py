@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerwerk.llm.components import components
 from ledgerwerk.llm.flat import mix, shingles, slices, words
-from ledgerwerk.llm.places import with_places, without
+from ledgerwerk.llm.places import new_name, with_places, without
 from ledgerwerk.plans.scratch import new_run_folder
 
 WIDTH, SIMILARITY, RECALL = 5, 0.8, 0.995
@@ -302,13 +302,9 @@ def near_links(placed: DataFrame, sets: DataFrame, similarity: float, folder: st
     return dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "low long, high long, links long")
 
 
-def near_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Each document with its class: ``doc_id``, ``place``, ``keep`` (smallest id of the
-    class, NULL last, and its place), ``class_size`` and ``n_links``, the number of
-    different sets of words that it is linked to."""
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "near-join")
-    placed = with_places(docs.select("doc_id", "text"), folder)
+def _classes(placed: DataFrame, folder: str, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """The classes of documents with a ``place``."""
+    spark = placed.sparkSession
     described = placed.select("doc_id", "place", word_sets(F.col("text"), runs_for(recall, similarity)).alias("set"))
     described.select("doc_id", "place", "set.*").write.parquet(f"{folder}/sets")
     documents = spark.read.parquet(f"{folder}/sets")
@@ -323,14 +319,24 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     return rows.join(kept, "class").select("doc_id", "place", "keep", "class_size", "n_links")
 
 
-def near_report(docs: DataFrame) -> DataFrame:
+def near_classes(docs: DataFrame, stored: bool = False, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Each document with its class: ``doc_id``, ``place``, ``keep`` (smallest id of the
+    class, NULL last, and its place), ``class_size`` and ``n_links``, the number of
+    different sets of words that it is linked to. ``stored`` is true for rows read from
+    Parquet files with no join, union or explode since; others are written out."""
+    folder = new_run_folder(docs.sparkSession, "near-join")
+    return _classes(with_places(docs.select("doc_id", "text"), folder, stored), folder, similarity, recall)
+
+
+def near_report(docs: DataFrame, stored: bool = False) -> DataFrame:
     """One row per document: the smallest id of its class of near duplicates, the class's
     documents, and its links to different texts."""
-    return near_classes(docs).select("doc_id", F.col("keep.doc_id").alias("class_id"), "class_size", "n_links")
+    return near_classes(docs, stored).select("doc_id", F.col("keep.doc_id").alias("class_id"), "class_size", "n_links")
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, stored: bool = False) -> DataFrame:
     """The documents, with all their columns, less those of which a near copy stays."""
-    rows = with_places(docs, new_run_folder(docs.sparkSession, "near-join"), "_place")
-    classes = near_classes(rows.select("doc_id", "text"))
-    return without(rows, classes.where(F.col("place") != F.col("keep.place")).select(F.col("place").alias("_place")), "_place")
+    folder, name = new_run_folder(docs.sparkSession, "near-join"), new_name(docs)
+    rows = with_places(docs, folder, stored, name)
+    classes = _classes(rows.select("doc_id", "text", F.col(name).alias("place")), folder)
+    return without(rows, classes.where(F.col("place") != F.col("keep.place")).select(F.col("place").alias(name)), name)

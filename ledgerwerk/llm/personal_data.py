@@ -107,7 +107,7 @@ class Graph:
         self.spans = spans
         skips = [(node, len(spans) + k) for k, nodes in enumerate(repeats) for node in nodes]
         self.features = np.zeros((len(spans) + len(repeats), len(_features("0"))))
-        self.features[: len(spans)] = np.array(features, float).reshape(len(spans), -1)
+        self.features[: len(spans)] = np.array(features, float).reshape(len(spans), self.features.shape[1])
         self.links = [np.array(x, int).reshape(-1, 2) for x in (chain, skips)]
 
 

@@ -3,22 +3,29 @@ and repeated or NULL ids stay separate and joins find the same row again."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PLACE = "struct<file: string, row: long>"
 
 
-def with_places(docs: DataFrame, folder: str, name: str = "place") -> DataFrame:
-    """The rows with their place in a column of the given name. Rows that don't come
-    straight from Parquet files are written to the folder first."""
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    try:
-        return docs.withColumn(name, place)
-    except AnalysisException:
+def with_places(docs: DataFrame, folder: str, stored: bool, name: str = "place") -> DataFrame:
+    """The rows with their place in a column of the given name. Rows that aren't ``stored``
+    are written to the folder first: only those read from Parquet files, with nothing but
+    filters and changed columns since, have a place of their own."""
+    if not stored:
         docs.write.parquet(f"{folder}/rows")
-        return docs.sparkSession.read.parquet(f"{folder}/rows").withColumn(name, place)
+        docs = docs.sparkSession.read.parquet(f"{folder}/rows")
+    held = docs.metadataColumn("_metadata")
+    return docs.withColumn(name, F.struct(held["file_path"].alias("file"), held["row_index"].alias("row")))
+
+
+def new_name(docs: DataFrame, name: str = "place") -> str:
+    """The name, made longer until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:

@@ -36,7 +36,7 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text."""
-    return exact_dedup.dedup_report(_table(spark, folder, "documents"))
+    return exact_dedup.dedup_report(_table(spark, folder, "documents"), stored=True)
 
 
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near duplicates."""
-    return near_join.near_report(_table(spark, folder, "documents"))
+    return near_join.near_report(_table(spark, folder, "documents"), stored=True)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,9 @@ CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])(?=[+/_=0-9-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,
 SAMPLE_DOCUMENTS = 2000
 #: Log-likelihood ratio, in nats, from which a word counts as random, and per character.
 LEAST_RATIO, LEAST_RATE = 12.0, 0.8
+SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
+#: Spans of a text that are gathered in one list at most, before lists are joined.
+LISTED = 256
 
 _CLASSES = "abcdefghijklmnopqrstuvwxyz0_"  # digits are one class, other signs another
 _FROM, _TO = "123456789+/=-.", "000000000_____"
@@ -40,26 +43,26 @@ def find(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
     """Leftmost matches that don't overlap: an array of kind, start, end (code points,
     end exclusive) and value. Values under ``least`` characters are dropped."""
     matches, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+
+    def step(s: Column, x: Column) -> Column:
+        start = s["at"] + F.char_length(x["gap"])
+        end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"))
+        found, full = F.char_length(x["value"]) >= least, F.size(s["last"]) >= LISTED
+        return F.struct(
+            end.alias("at"),
+            F.when(found & full, F.array_append(s["lists"], s["last"])).otherwise(s["lists"]).alias("lists"),
+            F.when(found & full, F.array(span)).when(found, F.array_append(s["last"], span)).otherwise(s["last"]).alias("last"),
+        )
+
+    # Appending copies a list, so spans are gathered in short lists.
     spans = F.aggregate(
         F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"), values.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("found")),
-        lambda s, x: F.struct(
-            (s["at"] + F.char_length(x["gap"]) + F.coalesce(F.char_length(x["match"]), F.lit(0))).alias("at"),
-            F.when(
-                F.char_length(x["value"]) >= least,
-                F.array_append(
-                    s["found"],
-                    F.struct(
-                        F.lit(kind).alias("kind"),
-                        (s["at"] + F.char_length(x["gap"])).alias("start"),
-                        (s["at"] + F.char_length(x["gap"]) + F.char_length(x["match"])).alias("end"),
-                        x["value"].alias("value"),
-                    ),
-                ),
-            ).otherwise(s["found"]).alias("found"),
-        ),
-    )["found"]
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("lists"), F.array().cast(SPANS).alias("last")),
+        step,
+        lambda s: F.flatten(F.array_append(s["lists"], s["last"])),
+    )
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:

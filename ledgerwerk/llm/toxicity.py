@@ -61,7 +61,7 @@ class Spelling:
         at = np.repeat(found.starts[first], size) + self.place[inside] - 1
         letters[inside] = _LOWERED[data[at]]
         self.packed = np.zeros(len(letters), np.uint64)
-        for back in range(LONGEST):
+        for back in range(min(LONGEST, len(letters))):
             self.packed[back:] |= letters[: len(letters) - back] << np.uint64(8 * back)
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,9 @@
 hold benchmark items, then encode what is left.
 
 Each stage reads what the stage before it kept, written as Parquet in the shared folder
-that ``spark.checkpoint.dir`` names.
+that ``spark.checkpoint.dir`` names. NULL texts count as empty. Of texts without words,
+and of repeated rows, one stays. Documents without a label are judged like others. Other
+columns are kept under any name, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return exact_dedup.without_copies(docs)
+    return exact_dedup.without_copies(docs, stored=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_join.without_near_copies(docs)
+    return near_join.without_near_copies(docs, stored=True)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from ledgerwerk.llm import personal_data, toxicity
+from ledgerwerk.llm import personal_data, secrets, toxicity
 
 
 def people(seed, size):
@@ -49,3 +49,29 @@ def test_scores_mean_the_same_for_any_share_of_toxic_examples():
         told.append(model.scores(new) >= 0.5)
         assert (told[-1] == (np.arange(200) % 2 == 0)).mean() > 0.9
     assert (told[0] == told[1]).mean() > 0.95
+
+
+def test_only_the_models_find_random_strings_without_a_pattern(spark, monkeypatch):
+    draw = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    made_up = lambda: "".join(draw.choice(letters) for _ in range(32))
+    names = (
+        "customer balance account report number opening transfer history quick brown jumps over lazy dog value index query "
+        "exchange window budget kernel vector matrix object thread socket project journal backup zone fixed width height young "
+        "process public private switch make queue filter cache profile region format signal option review market weekly"
+    ).split()
+    ordinary = lambda: "_".join(draw.choice(names) for _ in range(4))
+    rows = [(i, f"{ordinary()} = {ordinary()} token={made_up()}") for i in range(200)]
+    rows += [(1000 + i, f"see {made_up() if i % 2 else ordinary()} there") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    added = {r.doc_id: [(s.start, s.end) for s in r.added] for r in secrets.secret_spans(docs).collect()}
+    found = [added[1000 + i] == [(4, 36)] for i in range(60)]
+    assert any(found[1::2]) and not any(found[::2])
+    monkeypatch.setattr(secrets, "fit_ratios", lambda docs: [0.0] * len(secrets._CLASSES) ** 2)
+    assert not any(r.added for r in secrets.secret_spans(docs).collect())
+
+
+def test_texts_with_very_many_secrets_list_them_all(spark):
+    text = " ".join(f"token=made{i:06d}" for i in range(3 * secrets.LISTED + 1))  # made-up secrets
+    base = secrets.secret_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().base
+    assert [(s.start, s.end) for s in base] == [(17 * i, 17 * i + 16) for i in range(3 * secrets.LISTED + 1)]

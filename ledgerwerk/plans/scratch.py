@@ -1,11 +1,12 @@
 """Where jobs keep their tables and staged data.
 
-The shared folder is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-none (a local test session) is a fresh local folder created and set.
+The shared folder is the cluster's ``spark.checkpoint.dir``.  Only when a local session has
+none is a fresh local folder created and set; on a cluster, executors couldn't share it.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only if unset."""
+    """The session's checkpoint folder; in a local session, a new local one if unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -21,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerwerk-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -13,19 +13,18 @@ slice, so no file is lost or applied twice, with or without the old checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import MART_HI, MART_LO, TURNOVER_TABLE
 from ..operators.turnover import account_turnover
-from ..operators.upsert import upsert
 from ..plans import marts
 from ..plans.loads import check_lines, typed_feed
 from ..plans.store import LedgerStore
 from ..sources.detail import Detail
 from ..sources.feeds import FEEDS, records
+from .keyed import merge_tables
 
 RECEIVED = "ds.ft_posting_received"
 FEED_LINE_SCHEMA = "feed string, file_name string, line_no bigint, line binary"
@@ -171,13 +170,11 @@ def audit_files(store: LedgerStore, landing: str, checkpoint: str, audit_path: s
 def apply_account_files(store: LedgerStore, landing: str, checkpoint: str) -> DataFrame:
     """Upsert arriving account files into the account table.
 
-    The rows of each batch are kept beside the store, in a folder named after its files,
-    which a repeated batch replaces. For each key, the row of the newest file among all
-    received wins, in whatever order files arrive.
+    For each key and column, the value of the newest file among all received wins, in
+    whatever order files arrive.
     """
     spec = FEEDS["md_account_d"]
     name = "STREAM.MD_ACCOUNT_D"
-    received = f"{store.root}/received/{spec.feed}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_files(store, name, batch)
@@ -186,10 +183,7 @@ def apply_account_files(store: LedgerStore, landing: str, checkpoint: str) -> Da
             return
         typed = store.stage(typed_feed(fresh, spec))
         check_lines(typed, spec)
-        key = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
-        typed.write.mode("overwrite").parquet(f"{received}/files={key}")
-        rows = store.spark.read.schema(typed.schema).parquet(received)
-        store.overwrite(spec.table, store.stage(upsert(store.read(spec.table), rows, list(spec.keys), spec.names)))
+        merge_tables(store, {spec.feed: typed})
         store.log(name, "FILE_APPLIED", files=files)
 
     _run(landing_stream(store.spark, landing).where(F.col("feed") == spec.feed), checkpoint, apply)

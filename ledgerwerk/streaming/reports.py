@@ -16,45 +16,24 @@ keyed tables are written to new folders, which one log entry makes current toget
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import MART_HI, MART_LO
 from ..functions.dates import days, month_periods
-from ..operators.upsert import latest_state, merge_latest
-from ..plans import marts, published, refresh
+from ..plans import marts, refresh
 from ..plans.loads import check_lines, stored_detail, typed_feed
 from ..plans.store import LedgerStore
-from ..sources.feeds import FEEDS, LOAD_ORDER, FeedSpec
+from ..sources.feeds import FEEDS, LOAD_ORDER
 from ..sources.files import numbered_lines, raw_lines
 from .feeds import RECEIVED, _lines_per_file, _new_files, _run
+from .keyed import merge_tables
 
 NAME = "STREAM.DM_F101_ROUND_F"
 POSTINGS = "ft_posting_f"
 
 
-def _state(store: LedgerStore, edition: published.Edition, spec: FeedSpec) -> DataFrame:
-    """The merged values of a keyed table; at first those that the table holds."""
-    folder = edition.folders.get((spec.feed, None))
-    if folder is None:
-        return latest_state(store.read(spec.table), list(spec.keys), spec.names)
-    return store.spark.read.parquet(folder)
-
-
-def _merge_tables(store: LedgerStore, typed: dict[str, DataFrame]) -> None:
-    """Merge typed lines into the keyed tables and write these."""
-    edition, folders = published.current_edition(store), {}
-    for feed, lines in typed.items():
-        spec = FEEDS[feed]
-        folders[feed, None] = f"{store.root}/merged/{feed}/{uuid.uuid4().hex}"
-        merge_latest(_state(store, edition, spec), lines, list(spec.keys), spec.names).write.parquet(folders[feed, None])
-    published.make_current(store, folders)
-    for feed in typed:
-        store.overwrite(FEEDS[feed].table, store.spark.read.parquet(folders[feed, None]))
-
-
 def _add_postings(store: LedgerStore, typed: DataFrame, lo: dt.date, hi: dt.date) -> list[dt.date]:
     """Store new posting files and bring the postings table up to date on their days;
     returns the touched days of the marts (one small row per day)."""
@@ -108,7 +87,7 @@ def keep_report_current(
                 raise
         if not typed:
             return
-        _merge_tables(store, {feed: rows for feed, rows in typed.items() if feed != POSTINGS})
+        merge_tables(store, {feed: rows for feed, rows in typed.items() if feed != POSTINGS})
         touched = _add_postings(store, typed[POSTINGS], lo, hi) if POSTINGS in typed else []
         _refresh_marts(store, set(typed), touched, lo, hi)
         for feed in typed:

@@ -99,6 +99,33 @@ def test_account_files_in_reverse_order_and_a_second_landing_folder_lose_nothing
     assert bag(got.select(*batch.columns).collect(), batch.columns) == bag(batch.collect(), batch.columns)
 
 
+def test_accounts_that_another_load_added_outlive_later_files(spark, tiny):
+    lines = read_table(spark, tiny, FEED_LINES).where(F.col("feed") == "md_account_d")
+    first, *_, last = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    store = LedgerStore.scratch(spark)
+    for name in (first, last):
+        landing = new_run_folder(spark, "landing")
+        lines.where(F.col("file_name") == name).write.parquet(landing)
+        got = streams.apply_account_files(store, landing, new_run_folder(spark, "ckpt"))
+        if name == first:
+            added = got.limit(1).withColumn("account_rk", F.lit(-5).cast("bigint"))
+            store.append("ds.md_account_d", store.stage(added))
+    keys = [r.account_rk for r in got.where("account_rk = -5").collect()]
+    assert first != last and keys == [-5]
+
+
+def test_only_local_sessions_make_their_own_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from ledgerwerk.plans.scratch import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_day_that_a_later_run_left_is_not_complete(spark):
     store, days = LedgerStore.scratch(spark), [MART_LO + dt.timedelta(days=k) for k in range(3)]
     for event in ("START", "FINISH"):

@@ -3,14 +3,14 @@
 The balance of a day is yesterday's balance plus that day's signed turnover.  Instead of
 looping over days, the mart is built in one plan:
 
-1. Version intervals, turnover rows and opening rows of all accounts are shuffled once
-   by ``account_rk`` (these are far fewer rows than the daily spine).
-2. Inside that partitioning, versions are expanded to days and everything is
-   aggregated per account and day; no further shuffle is needed.
-3. Days whose latest-started valid version has a known side form runs of consecutive
-   days; a running sum over each run carries the balance.  A day without a valid
-   version or with an unknown side breaks the chain, so the next run starts from 0.
-   The opening balance is added on the first day of the range.
+1. The days on which something changes for an account are shuffled by ``account_rk``:
+   days on which other versions become valid, days with turnover, and the opening.
+2. Within an account, sorted once, days whose latest-started valid version has a known
+   side form runs of consecutive days; a running sum over each run carries the balance.  A
+   day without a valid version or with an unknown side breaks the chain, so the next run
+   starts from 0.  The opening balance is added on the first day of the range.
+3. Each change is repeated for the days until the next one, as the last step.  So tasks
+   sort and keep changes, never days.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.constants import MONEY, RATE, SIDE_ASSET, SIDE_LIABILITY
+from ..functions.constants import MONEY, RATE, SIDE_ASSET, SIDE_LIABILITY, WIDE_MONEY
 from ..functions.temporal import date_range_days, valid_during, valid_on
 from .sizing import broadcast_if_small
 
@@ -145,6 +145,28 @@ def account_day_spine(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFram
     ).select("account_rk", "on_date", "versions", "v.char_type", "v.currency_code", "v.currency_rk")
 
 
+def _version_changes(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Per account, the days of ``[lo, hi]`` from which on other versions are valid than on
+    the day before, with how many are valid then and the latest-started one (``version``)."""
+    held = (
+        _version_intervals(accounts, lo, hi)
+        .groupBy("account_rk")
+        .agg(F.collect_list(F.struct("v_start", "char_type", "currency_code", "currency_rk", "first_day", "last_day")).alias("held"))
+    )
+    ends = F.transform("held.last_day", lambda day: F.date_add(day, 1))
+    days = held.select("account_rk", "held", F.explode(F.array_distinct(F.concat("held.first_day", ends))).alias("on_date"))
+    valid = F.filter("held", lambda v: valid_on(v["first_day"], v["last_day"], F.col("on_date")))
+    latest = F.array_max("valid")
+    return days.where(F.col("on_date") <= F.lit(hi)).select("account_rk", "on_date", valid.alias("valid")).select(
+        "account_rk",
+        "on_date",
+        F.struct(
+            F.size("valid").cast("bigint").alias("versions"),
+            *[latest[c].alias(c) for c in ("char_type", "currency_code", "currency_rk")],
+        ).alias("version"),
+    )
+
+
 def balance_days(
     accounts: DataFrame,
     opening: DataFrame,
@@ -157,106 +179,96 @@ def balance_days(
     ``opening`` holds the balances of day ``lo - 1`` (``account_rk, balance_out,
     balance_out_rub``); ``turnover`` holds turnover mart rows.  Output columns: the
     balance mart's, plus ``char_type``, ``currency_code``, ``currency_rk`` and
-    ``versions`` of the latest-started version valid that day, and ``run``, which is the
-    same for the days of an account over which its balance carries forward.
+    ``versions`` of the latest-started version valid that day, the day's nominal turnover,
+    ``carried_in``, which is the closing balance of the day before (on ``lo`` the opening; 0
+    without either), and ``run``, which is the same for the days of an account over which
+    its balance carries forward.
     """
-    null_money = F.lit(None).cast(MONEY)
-    null_date = F.lit(None).cast("date")
-    null_text = F.lit(None).cast("string")
-    versions = _version_intervals(accounts, lo, hi).select(
-        "account_rk",
-        "first_day",
-        "last_day",
-        "v_start",
-        "char_type",
-        "currency_code",
-        "currency_rk",
-        *[null_money.alias(c) for c in ("dr", "cr", "dr_rub", "cr_rub", "open", "open_rub")],
-    )
-    moves = turnover.where(
-        F.col("account_rk").isNotNull() & F.col("on_date").between(lo, hi)
-    ).select(
+    zero = F.lit(0).cast(MONEY)
+    amount = lambda c: F.coalesce(F.col(c), zero)
+    moves = turnover.where(F.col("account_rk").isNotNull() & F.col("on_date").between(lo, hi)).select(
         "account_rk",
-        F.col("on_date").alias("first_day"),
-        F.col("on_date").alias("last_day"),
-        null_date.alias("v_start"),
-        null_text.alias("char_type"),
-        null_text.alias("currency_code"),
-        F.lit(None).cast("bigint").alias("currency_rk"),
+        "on_date",
+        (amount("debet_amount") - amount("credit_amount")).alias("net"),
+        (amount("debet_amount_rub") - amount("credit_amount_rub")).alias("net_rub"),
         F.col("debet_amount").alias("dr"),
         F.col("credit_amount").alias("cr"),
-        F.col("debet_amount_rub").alias("dr_rub"),
-        F.col("credit_amount_rub").alias("cr_rub"),
-        null_money.alias("open"),
-        null_money.alias("open_rub"),
     )
     openings = opening.where(F.col("account_rk").isNotNull()).select(
         "account_rk",
-        F.lit(lo).alias("first_day"),
-        F.lit(lo).alias("last_day"),
-        null_date.alias("v_start"),
-        null_text.alias("char_type"),
-        null_text.alias("currency_code"),
-        F.lit(None).cast("bigint").alias("currency_rk"),
-        *[null_money.alias(c) for c in ("dr", "cr", "dr_rub", "cr_rub")],
+        F.lit(lo).alias("on_date"),
         F.col("balance_out").cast(MONEY).alias("open"),
         F.col("balance_out_rub").cast(MONEY).alias("open_rub"),
     )
-    events = (
-        versions.unionByName(moves)
-        .unionByName(openings)
+    changes = (
+        _version_changes(accounts, lo, hi)
+        .unionByName(moves, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
         .repartition("account_rk")
-        .select("*", F.explode(date_range_days(F.col("first_day"), F.col("last_day"))).alias("on_date"))
-    )
-    per_day = (
-        events.groupBy("account_rk", "on_date")
+        .groupBy("account_rk", "on_date")
         .agg(
-            F.count("v_start").alias("versions"),
-            F.max_by(F.struct("char_type", "currency_code", "currency_rk"), "v_start").alias("v"),
-            F.sum("dr").alias("dr"),
-            F.sum("cr").alias("cr"),
-            F.sum("dr_rub").alias("dr_rub"),
-            F.sum("cr_rub").alias("cr_rub"),
+            F.max("version").alias("version"),
+            *[F.sum(c).alias(c) for c in ("net", "net_rub", "dr", "cr")],
             # Opening rows are unique per account; copies must not add up.
-            F.max("open").alias("open"),
-            F.max("open_rub").alias("open_rub"),
+            *[F.max(c).alias(c) for c in ("open", "open_rub")],
         )
-        .where(F.col("versions") > 0)
-        .select("account_rk", "on_date", "versions", "v.*", "dr", "cr", "dr_rub", "cr_rub", "open", "open_rub")
     )
-    side = F.col("char_type")
-    known = side.isin(SIDE_ASSET, SIDE_LIABILITY)
+    # All windows share one order, so the rows of a task are sorted once.
+    by_account = Window.partitionBy("account_rk").orderBy("on_date")
+    so_far = by_account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amounts = ("net", "net_rub", "dr", "cr", "open", "open_rub")
+    valid = changes.select(
+        "account_rk",
+        "on_date",
+        *amounts,
+        F.last("version", ignorenulls=True).over(so_far).alias("v"),
+        F.coalesce(F.date_sub(F.lead("on_date").over(by_account), 1), F.lit(hi)).alias("last_day"),
+    )
+    side = F.col("v.char_type")
+    known = F.coalesce(side.isin(SIDE_ASSET, SIDE_LIABILITY), F.lit(False))
 
-    def signed(dr: str, cr: str, opening: str) -> F.Column:
-        net = F.coalesce(F.col(dr), F.lit(0)) - F.coalesce(F.col(cr), F.lit(0))
+    def signed(net: str, opening: str) -> F.Column:
+        net = F.coalesce(F.col(net), F.lit(0))
         movement = F.when(side == SIDE_ASSET, net).otherwise(-net)
-        return movement + F.coalesce(F.col(opening), F.lit(0))
+        return F.when(F.col("known"), movement + F.coalesce(F.col(opening), F.lit(0))).otherwise(F.lit(0)).cast(WIDE_MONEY)
 
-    by_account = Window.partitionBy("account_rk", "known").orderBy("on_date")
-    staged = per_day.select(
+    measures = {"balance_out": "delta", "balance_out_rub": "delta_rub"}
+    moved = valid.withColumn("known", known).withColumns({"delta": signed("net", "open"), "delta_rub": signed("net_rub", "open_rub")})
+    summed = moved.select(
         "*",
-        known.alias("known"),
-        signed("dr", "cr", "open").alias("delta"),
-        signed("dr_rub", "cr_rub", "open_rub").alias("delta_rub"),
-    ).select("*", F.date_sub(F.col("on_date"), F.row_number().over(by_account)).alias("run"))
-    by_run = (
-        Window.partitionBy("account_rk", "known", "run")
-        .orderBy("on_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        (~F.col("known").eqNullSafe(F.lag("known").over(by_account))).alias("starts"),
+        # Differences of wider sums would lose decimal places.
+        *[F.sum(delta).over(so_far).cast(WIDE_MONEY).alias(f"sum_{delta}") for delta in measures.values()],
     )
-    zero = F.lit(0).cast(MONEY)
-    return staged.select(
-        "on_date",
+
+    def at_start(value: F.Column) -> F.Column:
+        return F.last(F.when(F.col("starts"), value), ignorenulls=True).over(so_far)
+
+    carried = summed.select(
+        "*",
+        at_start(F.col("on_date")).alias("run"),
+        *[at_start(F.col(f"sum_{delta}") - F.col(delta)).alias(f"before_{delta}") for delta in measures.values()],
+    )
+    closed = carried.withColumns({
+        out: F.when(F.col("known"), F.col(f"sum_{delta}") - F.col(f"before_{delta}")).otherwise(zero).cast(MONEY)
+        for out, delta in measures.items()
+    })
+    before = F.when(F.col("on_date") == F.lit(lo), F.col("open")).otherwise(F.lag("balance_out").over(by_account))
+    day = F.explode(date_range_days(F.col("on_date"), F.col("last_day"))).alias("day")
+    each = closed.withColumn("before", before).where(F.col("v.versions") > 0).select("*", day)
+    first = F.col("day") == F.col("on_date")
+    return each.select(
+        F.col("day").alias("on_date"),
         "account_rk",
-        F.when(F.col("known"), F.sum("delta").over(by_run)).otherwise(zero).cast(MONEY).alias("balance_out"),
-        F.when(F.col("known"), F.sum("delta_rub").over(by_run)).otherwise(zero).cast(MONEY).alias("balance_out_rub"),
-        "char_type",
-        "currency_code",
-        "currency_rk",
-        "versions",
-        F.coalesce(F.col("dr"), zero).cast(MONEY).alias("debet_amount"),
-        F.coalesce(F.col("cr"), zero).cast(MONEY).alias("credit_amount"),
-        F.col("open").alias("opening"),
+        "balance_out",
+        "balance_out_rub",
+        "v.char_type",
+        "v.currency_code",
+        "v.currency_rk",
+        "v.versions",
+        F.when(first, amount("dr")).otherwise(zero).cast(MONEY).alias("debet_amount"),
+        F.when(first, amount("cr")).otherwise(zero).cast(MONEY).alias("credit_amount"),
+        F.when(first, amount("before")).otherwise(F.col("balance_out")).cast(MONEY).alias("carried_in"),
         "run",
     )
 
@@ -273,23 +285,13 @@ def daily_statement(
 
     The balance carried in is the previous day's closing balance when the account had a
     row that day (the opening snapshot on ``lo``), else 0 - the value each day's balance
-    starts from.  The lag runs inside the balance plan's account partitioning.
+    starts from.
     """
-    days = balance_days(accounts, opening, turnover, lo, hi)
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    prev_day = F.lag("on_date").over(w)
-    prev_balance = F.lag("balance_out").over(w)
-    zero = F.lit(0).cast(MONEY)
-    carried = (
-        F.when(F.col("on_date") == F.lit(lo), F.coalesce(F.col("opening"), zero))
-        .when(prev_day == F.date_sub(F.col("on_date"), 1), prev_balance)
-        .otherwise(zero)
-    )
-    return days.select(
+    return balance_days(accounts, opening, turnover, lo, hi).select(
         "account_rk",
         "on_date",
         "char_type",
-        carried.cast(MONEY).alias("carried_in"),
+        "carried_in",
         "debet_amount",
         "credit_amount",
         "balance_out",

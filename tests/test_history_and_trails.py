@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwerk.functions.constants import MONEY
 from ledgerwerk.operators.balances import balance_days
 from ledgerwerk.operators.history import HISTORY_COLUMNS, repaired_history
+from ledgerwerk.operators.marts import balance_mart_days
 from ledgerwerk.operators.money_trail import money_trail
 from ledgerwerk.operators.revaluation import revaluation_entries
 
@@ -52,6 +53,15 @@ def test_a_repaired_history_says_the_same_every_day(spark):
     assert bag(repaired_history(fixed).select(*HISTORY_COLUMNS).collect()) == bag(got)
 
 
+def test_balances_are_repeated_for_each_day_only_after_every_sort(spark):
+    account = (day(0), None, 1, "", A, 1, "643")
+    d = detail(spark, accounts=[account], balances=[(day(-1), 1, 1, 5)], postings=[(day(3), 2, 1, 7, 7)])
+    days = balance_mart_days(d, LO, day(29))
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Window")
+    assert [r.balance_out for r in days.orderBy("on_date").collect()] == [5] * 3 + [12] * 27
+
+
 def test_revalued_balances_equal_their_targets(spark):
     draw = random.Random(4)
     accounts = list(versions(draw, 80, 20))

@@ -95,6 +95,11 @@ def test_replacing_a_slice_leaves_other_slices_and_clears_empty_ones(spark):
     store.replace_slices("dm.dm_account_balance_f", first, [D(2018, 1, 1), D(2018, 1, 2)])
     counts = store.replace_slices("dm.dm_account_balance_f", first.limit(0), [D(2018, 1, 2)])
     assert counts == {D(2018, 1, 2): 0}
+    # A mistyped year is a slice like any other, also next to a stored one that empties.
+    store.replace_slices("dm.dm_account_balance_f", first.where("on_date = '2018-01-02'"), [D(2018, 1, 2)])
+    odd = first.limit(1).withColumn("on_date", F.lit(D(2108, 1, 2)))
+    assert store.replace_slices("dm.dm_account_balance_f", odd, [D(2108, 1, 2), D(2018, 1, 2)]) == {D(2108, 1, 2): 1, D(2018, 1, 2): 0}
+    store.replace_slices("dm.dm_account_balance_f", odd.limit(0), [D(2108, 1, 2)])
     assert [r.on_date for r in store.read("dm.dm_account_balance_f").collect()] == [D(2018, 1, 1)]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwerk.functions.constants import MONEY
 from ledgerwerk.operators.balances import balance_days
 from ledgerwerk.operators.history import HISTORY_COLUMNS, repaired_history
-from ledgerwerk.operators.marts import balance_mart_days
+from ledgerwerk.operators.marts import balance_mart_days, turnover_mart
 from ledgerwerk.operators.money_trail import money_trail
 from ledgerwerk.operators.revaluation import revaluation_entries
 
@@ -110,3 +110,15 @@ def test_trails_equal_following_every_posting(spark):
     assert len(want) > 10
     assert bag(money_trail(postings, 0, start).collect()) == bag(want)
     assert money_trail(postings, 999, start).collect() == []
+
+
+def test_turnover_groups_postings_once(spark):
+    """Versions that begin on the day count a posting once each, without a second grouping."""
+    accounts = [(day(3), None, 1, "", A, 2, "840"), (day(3), day(5), 1, "", A, 3, "978")]
+    rates = [(day(0), None, 2, 60), (day(2), day(9), 2, 50), (day(0), None, 3, 70)]
+    d = detail(spark, accounts=accounts, rates=rates, postings=[(day(3), 1, 2, 7, 7), (day(4), 1, 2, 1, 1)])
+    turnover = turnover_mart(d, LO, day(9))
+    plan = turnover._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("Aggregate")
+    got = turnover.where("account_rk = 1").orderBy("on_date").collect()
+    assert [(r.credit_amount, r.credit_amount_rub) for r in got] == [(21, 7 * (60 + 50 + 70)), (1, 1)]

@@ -192,3 +192,21 @@ def test_overlapping_rates_count_a_posting_once_each(spark):
     )
     got = _turnover_rows(account_turnover(d.postings, d.accounts, d.rates, D(2018, 1, 1), D(2018, 1, 31)))
     assert got[D(2018, 1, 10), 1][:2] == (money(30), money(1225))
+
+
+def test_turnover_joins_nothing_to_the_sums_of_postings(spark):
+    d = detail(
+        spark,
+        postings=[(D(2018, 1, 10), 1, 2, 10, 10), (D(2018, 1, 11), 1, 2, 5, 5)],
+        accounts=[(D(2018, 1, 10), None, 1, number(40702, "840", 1), P, 7, "840"), (D(2018, 1, 12), None, 3, number(40702, "840", 3), P, 7, "840")],
+        rates=[(D(2018, 1, 1), None, 7, 60)],
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when many versions start in the range
+    try:
+        out = account_turnover(d.postings, d.accounts, d.rates, D(2018, 1, 1), D(2018, 1, 31))
+        assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+        rows = {(r.on_date.day, r.account_rk): (r.credit_amount, r.credit_amount_rub) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == {(10, 1): (10, 600), (10, 2): (0, 0), (11, 1): (5, 5), (11, 2): (0, 0)}

@@ -10,7 +10,8 @@ looping over days, the mart is built in one plan:
    day without a valid version or with an unknown side breaks the chain, so the next run
    starts from 0.  The opening balance is added on the first day of the range.
 3. Each change is repeated for the days until the next one, as the last step.  So tasks
-   sort and keep changes, never days.
+   sort and keep changes, never days.  Rows that will be stored by day move before that
+   step, once for each week that they concern.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ..functions.temporal import date_range_days, valid_during, valid_on
 from .sizing import broadcast_if_small
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
+# Days that ``balance_backfill`` lays out together.
+DAYS_TOGETHER = 7
 
 
 def latest_versions_on(accounts: DataFrame, day: dt.date) -> DataFrame:
@@ -186,6 +189,32 @@ def balance_days(
     """
     zero = F.lit(0).cast(MONEY)
     amount = lambda c: F.coalesce(F.col(c), zero)
+    day = F.explode(date_range_days(F.col("on_date"), F.col("last_day"))).alias("day")
+    each = _balance_changes(accounts, opening, turnover, lo, hi).select("*", day)
+    first = F.col("day") == F.col("on_date")
+    return each.select(
+        F.col("day").alias("on_date"),
+        "account_rk",
+        "balance_out",
+        "balance_out_rub",
+        "v.char_type",
+        "v.currency_code",
+        "v.currency_rk",
+        "v.versions",
+        F.when(first, amount("dr")).otherwise(zero).cast(MONEY).alias("debet_amount"),
+        F.when(first, amount("cr")).otherwise(zero).cast(MONEY).alias("credit_amount"),
+        F.when(first, amount("before")).otherwise(F.col("balance_out")).cast(MONEY).alias("carried_in"),
+        "run",
+    )
+
+
+def _balance_changes(
+    accounts: DataFrame, opening: DataFrame, turnover: DataFrame, lo: dt.date, hi: dt.date
+) -> DataFrame:
+    """Per account, the days of ``[lo, hi]`` on which something changes, with the closing
+    balance that holds from then to ``last_day``.  Days without a valid version are left out."""
+    zero = F.lit(0).cast(MONEY)
+    amount = lambda c: F.coalesce(F.col(c), zero)
     moves = turnover.where(F.col("account_rk").isNotNull() & F.col("on_date").between(lo, hi)).select(
         "account_rk",
         "on_date",
@@ -254,23 +283,7 @@ def balance_days(
         for out, delta in measures.items()
     })
     before = F.when(F.col("on_date") == F.lit(lo), F.col("open")).otherwise(F.lag("balance_out").over(by_account))
-    day = F.explode(date_range_days(F.col("on_date"), F.col("last_day"))).alias("day")
-    each = closed.withColumn("before", before).where(F.col("v.versions") > 0).select("*", day)
-    first = F.col("day") == F.col("on_date")
-    return each.select(
-        F.col("day").alias("on_date"),
-        "account_rk",
-        "balance_out",
-        "balance_out_rub",
-        "v.char_type",
-        "v.currency_code",
-        "v.currency_rk",
-        "v.versions",
-        F.when(first, amount("dr")).otherwise(zero).cast(MONEY).alias("debet_amount"),
-        F.when(first, amount("cr")).otherwise(zero).cast(MONEY).alias("credit_amount"),
-        F.when(first, amount("before")).otherwise(F.col("balance_out")).cast(MONEY).alias("carried_in"),
-        "run",
-    )
+    return closed.withColumn("before", before).where(F.col("v.versions") > 0)
 
 
 def daily_statement(
@@ -305,5 +318,12 @@ def balance_backfill(
     lo: dt.date,
     hi: dt.date,
 ) -> DataFrame:
-    """Balance mart rows for every day of ``[lo, hi]``, one per account valid that day."""
-    return balance_days(accounts, opening, turnover, lo, hi).select(*BALANCE_COLUMNS)
+    """Balance mart rows for every day of ``[lo, hi]``, one per account valid that day.
+
+    They come laid out for storing by day: a large task holds the days of few weeks."""
+    week_of = lambda day: F.floor(F.datediff(day, F.lit(lo)) / DAYS_TOGETHER).cast("int")
+    weeks = F.explode(F.sequence(week_of(F.col("on_date")), week_of(F.col("last_day")))).alias("week")
+    spans = _balance_changes(accounts, opening, turnover, lo, hi).select("on_date", "last_day", *BALANCE_COLUMNS[1:], weeks)
+    start = F.date_add(F.lit(lo), F.col("week") * DAYS_TOGETHER)
+    days = date_range_days(F.greatest("on_date", start), F.least("last_day", F.date_add(start, DAYS_TOGETHER - 1)))
+    return spans.hint("rebalance", "week").select(F.explode(days).alias("on_date"), *BALANCE_COLUMNS[1:])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import BALANCE_TABLE, MART_HI, MART_LO, REPORT_TABLE, SEED_DAY, TURNOVER_TABLE
 from ..functions.dates import days, month_periods, previous_month
-from ..operators.balances import balance_days, seed_balances, seed_balances_valid
+from ..operators.balances import balance_backfill, seed_balances, seed_balances_valid
 from ..operators.report import form101
 from ..operators.turnover import account_turnover
 from ..sources.detail import Detail
@@ -25,11 +25,11 @@ BALANCE = "dm.dm_account_balance_f"
 REPORT = "dm.dm_f101_round_f"
 
 
-def _logged_slices(store: LedgerStore, log_name: str, table: str, df: DataFrame, slices) -> dict:
+def _logged_slices(store: LedgerStore, log_name: str, table: str, df: DataFrame, slices, laid_out: bool = False) -> dict:
     slices = sorted(set(slices))
     store.log(log_name, "START", slices={s: 0 for s in slices})
     try:
-        counts = store.replace_slices(table, df, slices)
+        counts = store.replace_slices(table, df, slices, laid_out)
     except Exception as err:
         store.log(log_name, "ERROR", details=str(err)[:1000])
         raise
@@ -71,8 +71,8 @@ def fill_balances(
     # The opening day is one slice of the target table itself: stage it first.
     opening = store.stage(store.read(BALANCE).where(F.col("on_date") == before))
     turnover = store.read(TURNOVER).where(F.col("on_date").between(lo, hi))
-    rows = balance_days(detail.accounts, opening, turnover, lo, hi)
-    _logged_slices(store, BALANCE_TABLE, BALANCE, rows, days(lo, hi))
+    rows = balance_backfill(detail.accounts, opening, turnover, lo, hi)
+    _logged_slices(store, BALANCE_TABLE, BALANCE, rows, days(lo, hi), laid_out=True)
     return store.read(BALANCE).where(F.col("on_date").between(lo, hi))
 
 

@@ -210,3 +210,21 @@ def test_turnover_joins_nothing_to_the_sums_of_postings(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rows == {(10, 1): (10, 600), (10, 2): (0, 0), (11, 1): (5, 5), (11, 2): (0, 0)}
+
+
+def test_balances_move_by_week_before_they_are_repeated_by_day(spark):
+    d = detail(
+        spark,
+        postings=[(D(2018, 1, 9), 1, 2, 10, 10), (D(2018, 1, 21), 2, 1, 4, 4)],
+        accounts=[(D(2018, 1, 3), D(2018, 1, 25), 1, number(40702, "810", 1), P, 7, "810"), (D(2017, 1, 1), None, 2, number(40702, "810", 2), A, 7, "810")],
+    )
+    lo, hi = D(2018, 1, 1), D(2018, 1, 31)
+    opening = spark.createDataFrame([(2, money(3), money(3))], "account_rk bigint, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    turnover = account_turnover(d.postings, d.accounts, d.rates, lo, hi)
+    out = balance_backfill(d.accounts, opening, turnover, lo, hi)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode") < plan.index("RebalancePartitions")
+    rows = {(r.account_rk, r.on_date.day): r.balance_out for r in out.collect()}
+    first = {(1, day): 0 if day < 9 else 10 if day < 21 else 6 for day in range(3, 26)}
+    assert out.count() == len(rows)
+    assert rows == first | {(2, day): 3 if day < 9 else 13 if day < 21 else 9 for day in range(1, 32)}

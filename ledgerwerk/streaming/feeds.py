@@ -28,13 +28,19 @@ from .keyed import merge_tables
 
 RECEIVED = "ds.ft_posting_received"
 FEED_LINE_SCHEMA = "feed string, file_name string, line_no bigint, line binary"
+# Size of the files that make up a batch.
+BATCH_BYTES = 256 * 1024**2
 
 
-def landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Raw lines of files arriving in ``landing``."""
+def landing_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw lines of files arriving in ``landing``.
+
+    Batches are limited by the size of their files, not by their number.  Each batch ships
+    rates, headers and applied file names to all tasks, so many small files must share one.
+    """
     return (
         spark.readStream.schema(FEED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
@@ -47,7 +53,7 @@ def _new_files(store: LedgerStore, query_name: str, batch: DataFrame) -> DataFra
 
 
 def _lines_per_file(lines: DataFrame) -> dict[str, int]:
-    """Lines of each file of a batch; files per batch are bounded by the stream."""
+    """Lines of each file of a batch, one small row per file."""
     return {r.file_name: r["count"] for r in lines.groupBy("file_name").count().collect()}
 
 

@@ -68,6 +68,23 @@ def test_streamed_turnover_equals_batch_turnover_and_survives_a_restart(spark, t
     assert bag(again.select(*TURN).collect(), TURN) == bag(batch.collect(), TURN)
 
 
+def test_many_small_files_share_a_batch_and_later_files_update_its_days(spark, tiny):
+    lines = read_table(spark, tiny, FEED_LINES).where(F.col("feed") == "ft_posting_f")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())[:14]
+    detail, store, landing, checkpoint = read_detail(spark, tiny), LedgerStore.scratch(spark), new_run_folder(spark, "landing"), new_run_folder(spark, "ckpt")
+    for arrived in (names[2:], names[:2]):
+        for name in arrived:
+            lines.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+        got = streams.maintain_turnover(store, detail, landing, checkpoint)
+    applied = store.log_rows().where(F.col("event_type") == "FILE_APPLIED").groupBy("event_timestamp").count().orderBy("event_timestamp")
+    assert [r["count"] for r in applied.collect()] == [12, 2]
+    spec = FEEDS["ft_posting_f"]
+    postings = typed_feed(lines.where(F.col("file_name").isin(names)), spec).select(*spec.names)
+    days = postings.agg(F.min("oper_date"), F.max("oper_date")).first()
+    batch = turnover_mart(detail.replace(postings=postings), days[0], days[1])
+    assert bag(got.select(*TURN).collect(), TURN) == bag(batch.collect(), TURN)
+
+
 def test_account_stream_restarted_without_checkpoint_keeps_newer_files(spark, tiny):
     from ledgerwerk import entrypoints as q
 

@@ -1,7 +1,9 @@
 """Incremental jobs equal a full recomputation; streams equal their batch versions."""
 
 import datetime as dt
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerwerk.functions.constants import MART_HI, MART_LO
@@ -33,6 +35,13 @@ def test_single_days_chain_to_the_backfill(spark, tiny):
     assert bag(whole.read(marts.BALANCE).collect(), BAL) == bag(daily.read(marts.BALANCE).collect(), BAL)
 
 
+def test_stored_slices_are_compressed_with_zstd(spark, tiny):
+    store = LedgerStore.scratch(spark)
+    files = marts.fill_seed(store, read_detail(spark, tiny)).inputFiles()
+    codecs = {pq.ParquetFile(urlparse(f).path).metadata.row_group(0).column(0).compression for f in files}
+    assert codecs == {"ZSTD"}
+
+
 def test_late_postings_refresh_equals_a_full_rebuild(spark, tiny):
     lines = read_table(spark, tiny, FEED_LINES)
     store = LedgerStore.scratch(spark)

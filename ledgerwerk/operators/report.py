@@ -138,12 +138,12 @@ def account_period_facts(
     )
     lo_all = min(p[0] for p in periods)
     hi_all = max(p[1] for p in periods)
+    # A day belongs to one month at most, so turnover rows are labelled, not repeated.
+    month = F.coalesce(*[F.when(F.col("on_date").between(lo, hi), F.lit(lo)) for lo, hi in periods])
     moves = (
-        _explode_periods(
-            turnover.where(F.col("on_date").between(lo_all, hi_all) & F.col("account_rk").isNotNull()),
-            periods,
-            lambda p: F.col("on_date").between(p["from_date"], p["to_date"]),
-        )
+        turnover.where(F.col("on_date").between(lo_all, hi_all) & F.col("account_rk").isNotNull())
+        .select("account_rk", month.alias("from_date"), "debet_amount_rub", "credit_amount_rub")
+        .where(F.col("from_date").isNotNull())
         .groupBy("account_rk", "from_date")
         .agg(
             F.sum("debet_amount_rub").alias("turn_deb"),

@@ -8,7 +8,7 @@ from ledgerwerk.functions.dates import parse_date, previous_month
 from ledgerwerk.functions.money import parse_spreadsheet_amount
 from ledgerwerk.functions.text import null_blank
 from ledgerwerk.operators.balances import balance_backfill, seed_balances, seed_balances_valid
-from ledgerwerk.operators.report import form101
+from ledgerwerk.operators.report import account_period_facts, form101
 from ledgerwerk.operators.turnover import account_turnover
 
 from .builders import A, P, D, detail, ledger_row, money, number
@@ -228,3 +228,19 @@ def test_balances_move_by_week_before_they_are_repeated_by_day(spark):
     first = {(1, day): 0 if day < 9 else 10 if day < 21 else 6 for day in range(3, 26)}
     assert out.count() == len(rows)
     assert rows == first | {(2, day): 3 if day < 9 else 13 if day < 21 else 9 for day in range(1, 32)}
+
+
+def test_report_labels_turnover_with_its_month_without_repeating_rows(spark):
+    # Made-up rows: the days around a month's ends, and one outside of both months.
+    days = [D(2018, 1, 1), D(2018, 1, 31), D(2018, 2, 1), D(2018, 2, 28), D(2018, 4, 1)]
+    one = Decimal(1)
+    turnover = spark.createDataFrame(
+        [(day, 1, one, one * 2) for day in days],
+        "on_date date, account_rk bigint, debet_amount_rub decimal(23,8), credit_amount_rub decimal(23,8)",
+    )
+    balances = spark.createDataFrame([], "on_date date, account_rk bigint, balance_out_rub decimal(23,8)")
+    facts = account_period_facts(balances, turnover, [(D(2018, 1, 1), D(2018, 1, 31)), (D(2018, 2, 1), D(2018, 2, 28))])
+    got = {r.from_date: (r.turn_deb, r.turn_cre) for r in facts.collect()}
+    assert got == {D(2018, 1, 1): (2, 4), D(2018, 2, 1): (2, 4)}
+    # Only the boundary days of the balances are repeated, once for each month they bound.
+    assert facts._jdf.queryExecution().analyzed().toString().count("Generate explode") == 1
